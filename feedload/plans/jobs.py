@@ -440,3 +440,37 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         for i, f in enumerate(table_schema(spark, loc, spec).fields, start=1):
             rows.append((name, i, f.name, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catch-up as a stream over the landed feed; every row it inserted."""
+    from feedload.streaming.catch_up import stream_catch_up as run_stream, streamed_rows
+
+    t = open_tables(spark, tables_dir)
+    ws = seeded(spark, t, label="stream")
+    try:
+        root = run_stream(spark, tables_dir, t.manifest, ws.facts, ws.log, f"{ws.root}/checkpoint",
+                          now=NOW, default_start=START, glob="price_feed.parquet")
+    except Exception as err:
+        if not _refused(err):
+            raise
+        root = pipelines.runs_root_for(ws.log)
+    return streamed_rows(spark, root)
+
+
+def _refused(err: BaseException) -> bool:
+    text = f"{type(err).__name__}: {err}"
+    return isinstance(err, LoadRejected) or "LoadRejected" in text or "cannot store" in text
+
+
+def stream_append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed feed row appended once, conformed; unstorable prices diverted."""
+    from feedload.streaming.append_raw import appended_rows, stream_append_raw as run_stream
+
+    ws = Workspace(spark, "append-stream")
+    run_stream(spark, tables_dir, ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint",
+               glob="price_feed.parquet")
+    return appended_rows(spark, ws.facts)

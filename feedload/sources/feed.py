@@ -144,10 +144,11 @@ def conform_feed_columns(df: DataFrame) -> DataFrame:
 def read_monthly_files(spark: SparkSession, files: list[tuple[str, str]]) -> DataFrame:
     """Read ``(year_month, path)`` files whose physical types may differ.
 
-    One scan of several files fails on an integer/string mismatch, so files
-    are grouped by their footer schema (read on the driver, one per file,
-    bounded by the number of months) and each group is scanned once, conformed
-    and unioned by name.
+    One scan over files of different types fails on an integer/string
+    mismatch, with or without schema merging.  So files are grouped by their
+    footer schema (read on the driver, one footer per month, bounded by the
+    calendar); each group is scanned, tagged with its months, conformed once
+    and the groups are unioned by name.
     """
     groups: dict[str, list[tuple[str, str]]] = {}
     for ym, path in files:
@@ -155,14 +156,11 @@ def read_monthly_files(spark: SparkSession, files: list[tuple[str, str]]) -> Dat
         groups.setdefault(schema.json(), []).append((ym, path))
     parts = []
     for members in groups.values():
-        paths = [p for _, p in members]
-        month_of = spark.createDataFrame(members, "source_month string, _path string")
-        scan = spark.read.parquet(*paths).withColumn("_file", F.col("_metadata.file_path"))
-        # One file per month: match each row's file to its month by the file name.
-        named = month_of.withColumn("_name", F.element_at(F.split("_path", "/"), -1))
-        scan = scan.withColumn("_name", F.element_at(F.split("_file", "/"), -1))
-        tagged = scan.join(F.broadcast(named.drop("_path")), "_name").drop("_name", "_file")
-        parts.append(conform_feed_columns(tagged))
+        scans = [spark.read.parquet(p).withColumn(SOURCE_MONTH, F.lit(ym)) for ym, p in members]
+        group = scans[0]
+        for s in scans[1:]:
+            group = group.unionByName(s)
+        parts.append(conform_feed_columns(group))
     if not parts:
         return spark.createDataFrame([], _CANONICAL)
     out = parts[0]
