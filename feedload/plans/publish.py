@@ -160,11 +160,18 @@ def unfinished_runs(spark: SparkSession, runs_root: str) -> list[dict]:
     ]
 
 
+def insertable(staged: DataFrame) -> DataFrame:
+    """Staged candidates the audit let through (all of them, unless quarantining)."""
+    if "reason" in staged.columns:
+        return staged.where(F.col("reason").isNull())
+    return staged
+
+
 def publish(run: LoadRun, facts_location: str | None, spec: TableSpec | None, log_location: str | None) -> None:
     """Append the staged delta, then replace the log from its staged copy."""
     spark = run.spark
     if facts_location is not None and spec is not None:
-        append_rows(stored_form(run.staged("candidates"), spec), facts_location, spec)
+        append_rows(stored_form(insertable(run.staged("candidates")), spec), facts_location, spec)
         run.mark(FACTS)
     if log_location is not None and path_exists(spark, run.path("log")):
         replace_table(spark, run.path("log"), log_location, LOAD_LOG)
@@ -181,7 +188,7 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
         facts_location = p.get("facts")
         spec = spec_from_json(p["spec"]) if p.get("spec") else None
         if facts_location and spec is not None and FACTS not in rec["steps"]:
-            delta = run.staged("candidates")
+            delta = insertable(run.staged("candidates"))
             if spec.enforce_key:
                 lo, hi = p.get("lo"), p.get("hi")
                 stored = stored_keys(read_keys(spark, facts_location, spec, lo, hi), spec)
@@ -192,6 +199,8 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
         if log_location and LOG not in rec["steps"] and path_exists(spark, run.path("log")):
             replace_table(spark, run.path("log"), log_location, LOAD_LOG)
             run.mark(LOG)
+        if p.get("state") and path_exists(spark, run.path("carry")):
+            spark.read.parquet(run.path("carry")).write.mode("overwrite").parquet(p["state"])
         run.mark(DONE)
         finished.append(run)
     return finished
@@ -200,4 +209,4 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
 def inserted_rows(run: LoadRun, spec: TableSpec, with_month: bool = True) -> DataFrame:
     """What a run inserted, in stored form, read back from its staged copy."""
     extra = (SOURCE_MONTH,) if with_month else ()
-    return stored_form(run.staged("candidates"), spec, extra)
+    return stored_form(insertable(run.staged("candidates")), spec, extra)
