@@ -62,33 +62,56 @@ def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored, list(KEY), "left_anti")
 
 
-def earliest_file_keys(rows: DataFrame) -> DataFrame:
+def month_number(c: str = SOURCE_MONTH):
+    """``yyyy-MM`` as the integer ``yyyyMM``: ordered alike, and fixed-width for hash aggregation."""
+    return (F.substring(c, 1, 4).cast("int") * 100 + F.substring(c, 6, 2).cast("int")).cast("int")
+
+
+def month_text(c: str):
+    return F.format_string("%04d-%02d", (F.col(c) / 100).cast("int"), F.col(c) % 100)
+
+
+def earliest_file_keys(rows: DataFrame, single_file: bool = False) -> DataFrame:
     """One row per complete key: the earliest file holding it and what it holds.
 
     ``source_month`` is the earliest month; ``key_rows`` the number of
     distinct rows of the key in that file (more than one is a conflict);
     ``files`` the number of files holding the key.  The raw codes and price
     are those of the earliest file's row and are meaningful when
-    ``key_rows`` is 1.
+    ``key_rows`` is 1.  With ``single_file`` (every key comes from one file,
+    as in a day's load) the per-file level is skipped.
+
+    Aggregation buffers hold only fixed-width values (counts, integer month
+    numbers, numeric codes and prices), so Spark plans hash aggregation with
+    a map-side partial step.
     """
-    complete = rows.where(key_complete())
-    value = F.struct("premise_code", "item_code", "price")
-    per_file = complete.groupBy(*KEY, SOURCE_MONTH).agg(
-        F.count(F.lit(1)).alias("n"), F.first(value).alias("row")
-    )
-    per_key = per_file.groupBy(*KEY).agg(
-        F.min_by(F.struct("n", "row", SOURCE_MONTH), F.col(SOURCE_MONTH)).alias("first"),
-        F.count(F.lit(1)).alias("files"),
-    )
+    complete = rows.where(key_complete()).withColumn("_m", month_number())
+    fields = ("premise_code", "item_code", "price")
+    if single_file:
+        per_key = complete.groupBy(*KEY).agg(
+            F.count(F.lit(1)).alias("key_rows"),
+            F.min("_m").alias("_m"),
+            *[F.first(f).alias(f) for f in fields],
+        ).withColumn("files", F.lit(1))
+    else:
+        per_file = complete.groupBy(*KEY, "_m").agg(
+            F.count(F.lit(1)).alias("n"), *[F.first(f).alias(f) for f in fields]
+        )
+        per_key = per_file.groupBy(*KEY).agg(
+            F.min("_m").alias("_first"),
+            F.min_by("n", "_m").alias("key_rows"),
+            *[F.min_by(f, "_m").alias(f) for f in fields],
+            F.count(F.lit(1)).cast("int").alias("files"),
+        ).withColumnRenamed("_first", "_m")
     return per_key.select(
         "date",
-        F.col("first.row.premise_code").alias("premise_code"),
-        F.col("first.row.item_code").alias("item_code"),
-        F.col("first.row.price").alias("price"),
-        F.col(f"first.{SOURCE_MONTH}").alias(SOURCE_MONTH),
+        "premise_code",
+        "item_code",
+        "price",
+        month_text("_m").alias(SOURCE_MONTH),
         "premise_key",
         "item_key",
-        F.col("first.n").alias("key_rows"),
+        "key_rows",
         F.col("files").cast("int").alias("files"),
     )
 
@@ -99,9 +122,9 @@ def earliest_file_rows(rows: DataFrame) -> DataFrame:
     For targets without a key, where all of them are stored.  The per-key
     table is unique on the key, so the join back may split a skewed key.
     """
-    complete = rows.where(key_complete())
-    per_key = complete.groupBy(*KEY).agg(F.min(SOURCE_MONTH).alias("_first"))
-    chosen = complete.join(per_key, list(KEY)).where(F.col(SOURCE_MONTH) == F.col("_first")).drop("_first")
+    complete = rows.where(key_complete()).withColumn("_m", month_number())
+    per_key = complete.groupBy(*KEY).agg(F.min("_m").alias("_first"))
+    chosen = complete.join(per_key, list(KEY)).where(F.col("_m") == F.col("_first")).drop("_first", "_m")
     counts = chosen.groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_rows"))
     return chosen.join(counts, list(KEY))
 
@@ -119,7 +142,7 @@ def partial_key_rows(rows: DataFrame) -> DataFrame:
     return partial.join(renamed, cond).select(*partial.columns, "key_rows")
 
 
-def candidates(rows: DataFrame, keyed: bool) -> DataFrame:
+def candidates(rows: DataFrame, keyed: bool, single_file: bool = False) -> DataFrame:
     """The rows a load would insert, with ``key_rows`` for the audit.
 
     Keyed targets get one row per complete key (conflicts flagged by
@@ -128,7 +151,7 @@ def candidates(rows: DataFrame, keyed: bool) -> DataFrame:
     (keyed) or for insertion (without a key).
     """
     cols = [*RAW, "premise_key", "item_key", "key_rows"]
-    chosen = earliest_file_keys(rows) if keyed else earliest_file_rows(rows)
+    chosen = earliest_file_keys(rows, single_file) if keyed else earliest_file_rows(rows)
     return chosen.select(*cols).unionByName(partial_key_rows(rows).select(*cols))
 
 

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.errors import BadStatus, LoadRejected
+from feedload.errors import BadStatus, LoadRejected, MissingFile
 from feedload.functions.calendar import parse_day, run_date, run_time, year_month
 from feedload.operators.audit import CONFLICT, NULL_KEY, BAD_PRICE, NULL_DATE, append_key_offenders, has_rows
 from feedload.operators.loadlog import (
@@ -108,14 +108,27 @@ def months_in(start: dt.date, end: dt.date) -> list[str]:
     return out
 
 
-def _month_frame(spark: SparkSession, months: list[str], manifest: DataFrame) -> DataFrame:
-    base = spark.createDataFrame([(m,) for m in months], "year_month string")
-    urls = manifest.select("year_month", "url")
-    return base.join(urls, "year_month", "left")
-
-
 def _resolved(spark: SparkSession, months: list[str], manifest: DataFrame, action: str) -> list[tuple[str, str]]:
-    return files_to_read(resolve_files(_month_frame(spark, months, manifest), manifest), action)
+    """The files a run reads, by the same rules as ``resolve_files``.
+
+    The manifest has one row per calendar month, so it is collected once and
+    resolved on the driver.
+    """
+    fetched = {r.year_month: (r.url, r.http_status) for r in manifest.select("year_month", "url", "http_status").collect()}
+    out, failing = [], []
+    for ym in months:
+        url, status = fetched.get(ym, (None, None))
+        if status == FOUND:
+            out.append((ym, url))
+        elif status == MISSING and action == "bulk_action":
+            continue
+        else:
+            failing.append(f"{ym} ({status})")
+    if failing:
+        if action == "append_action" and all(f.endswith("(404)") for f in failing):
+            raise MissingFile(f"file not found for {', '.join(failing[:12])}")
+        raise BadStatus(f"cannot read monthly files: {', '.join(failing[:12])}")
+    return out
 
 
 def _urls(manifest: DataFrame) -> DataFrame:
@@ -341,7 +354,7 @@ def catch_up(
     rows = with_key_text(distinct_rows(scan, RAW))
     stored = stored_keys(read_keys(spark, facts, spec, mark, as_of), spec)
     fresh = new_rows(rows, stored)
-    cand = classify(with_price_checks(candidates(fresh, keyed)), keyed)
+    cand = classify(with_price_checks(candidates(fresh, keyed, single_file=True)), keyed)
 
     run = LoadRun(spark, root, "catch_up", params, on_step)
     staged = run.stage("candidates", cand)
@@ -446,7 +459,7 @@ def load_day(
     scan = feed.where((F.col(SOURCE_MONTH) == month) & (F.col("date") == F.lit(day)))
     rows = with_key_text(distinct_rows(scan, RAW))
     stored = stored_keys(read_keys(spark, facts, spec, day, day), spec)
-    cand = classify(with_price_checks(candidates(new_rows(rows, stored), spec.enforce_key)), spec.enforce_key)
+    cand = classify(with_price_checks(candidates(new_rows(rows, stored), spec.enforce_key, True)), spec.enforce_key)
     root = runs_root or f"{facts.rstrip('/')}_runs"
     params = {"kind": "load_day", "day": day, "facts": facts, "spec": spec_to_json(spec), "lo": day, "hi": day}
     run = LoadRun(spark, root, "load_day", params, on_step)

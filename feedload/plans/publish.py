@@ -175,7 +175,6 @@ def publish(run: LoadRun, facts_location: str | None, spec: TableSpec | None, lo
         run.mark(FACTS)
     if log_location is not None and path_exists(spark, run.path("log")):
         replace_table(spark, run.path("log"), log_location, LOAD_LOG)
-        run.mark(LOG)
     run.mark(DONE)
 
 

@@ -134,20 +134,12 @@ def landed_batches(
     complete = fresh.where(key_complete())
     first_b = complete.groupBy(*KEY).agg(F.min("b").alias("_b"))
     visible = complete.join(first_b, list(KEY)).where(F.col("_l") <= F.col("_b"))
-    value = F.struct("premise_code", "item_code", "price", SOURCE_MONTH)
     if keyed:
-        per_key = visible.groupBy(*KEY, "_b").agg(F.count(F.lit(1)).alias("key_rows"), F.first(value).alias("v"))
-        chosen = per_key.select(
-            "date",
-            F.col("v.premise_code").alias("premise_code"),
-            F.col("v.item_code").alias("item_code"),
-            F.col("v.price").alias("price"),
-            F.col(f"v.{SOURCE_MONTH}").alias(SOURCE_MONTH),
-            "premise_key",
-            "item_key",
-            "key_rows",
-            F.col("_b").alias("b"),
+        fields = ("premise_code", "item_code", "price", SOURCE_MONTH)
+        per_key = visible.groupBy(*KEY, "_b").agg(
+            F.count(F.lit(1)).alias("key_rows"), *[F.first(f).alias(f) for f in fields]
         )
+        chosen = per_key.select(*RAW, "premise_key", "item_key", "key_rows", F.col("_b").alias("b"))
     else:
         counts = visible.groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_rows"))
         chosen = visible.join(counts, list(KEY)).select(
