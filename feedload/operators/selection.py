@@ -53,13 +53,23 @@ def stored_keys(keys: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows whose key is not stored: a left anti-join with plain equality.
+    """Rows whose key is not stored, compared with plain equality.
 
     Only the key is compared, never the price, so a corrected price for a
     stored key is not new (first write wins), and a null key part never
     matches anything.
+
+    Written as a left outer join against the distinct stored keys plus a
+    null test rather than as ``left_anti``: Catalyst pushes an anti-join below
+    the per-file distinct, which would shuffle raw rows, exact copies
+    included, by key before they are combined.  The outer join stays above
+    the distinct, so copies are merged map-side first, and the distinct
+    stored keys share the join's hash partitioning on the key.  When the
+    stored keys are small (a catch-up's few days), Spark broadcasts them
+    after checking their size.
     """
-    return rows.join(stored, list(KEY), "left_anti")
+    hits = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    return rows.join(hits, list(KEY), "left").where(F.col("_stored").isNull()).drop("_stored")
 
 
 def month_number(c: str = SOURCE_MONTH):
@@ -78,26 +88,23 @@ def earliest_file_keys(rows: DataFrame, single_file: bool = False) -> DataFrame:
     distinct rows of the key in that file (more than one is a conflict);
     ``files`` the number of files holding the key.  The raw codes and price
     are those of the earliest file's row and are meaningful when
-    ``key_rows`` is 1.  With ``single_file`` (every key comes from one file,
-    as in a day's load) the per-file level is skipped.
-
-    Aggregation buffers hold only fixed-width values (counts, integer month
-    numbers, numeric codes and prices), so Spark plans hash aggregation with
-    a map-side partial step.
+    ``key_rows`` is 1.  Keys with a null part never match one another across
+    files, so they come out once per file instead.  With ``single_file``
+    (every key comes from one file, as in a day's load) the per-file level is
+    the answer.
+
+    Complete and partial keys go through the same two aggregations in one
+    pass (the second groups partial keys by file as well), and every
+    aggregation buffer is fixed-width (counts, integer months, numeric codes
+    and prices), so Spark plans hash aggregation with a map-side partial step.
     """
-    complete = rows.where(key_complete()).withColumn("_m", month_number())
     fields = ("premise_code", "item_code", "price")
+    per_file = file_key_counts(rows)
     if single_file:
-        per_key = complete.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("key_rows"),
-            F.min("_m").alias("_m"),
-            *[F.first(f).alias(f) for f in fields],
-        ).withColumn("files", F.lit(1))
+        per_key = per_file.withColumnRenamed("n", "key_rows").withColumn("files", F.lit(1))
     else:
-        per_file = complete.groupBy(*KEY, "_m").agg(
-            F.count(F.lit(1)).alias("n"), *[F.first(f).alias(f) for f in fields]
-        )
-        per_key = per_file.groupBy(*KEY).agg(
+        group = F.when(key_complete(), F.lit(0)).otherwise(F.col("_m")).alias("_g")
+        per_key = per_file.groupBy(*KEY, group).agg(
             F.min("_m").alias("_first"),
             F.min_by("n", "_m").alias("key_rows"),
             *[F.min_by(f, "_m").alias(f) for f in fields],
@@ -116,6 +123,19 @@ def earliest_file_keys(rows: DataFrame, single_file: bool = False) -> DataFrame:
     )
 
 
+def file_key_counts(rows: DataFrame) -> DataFrame:
+    """Per key and file (``_m``, the integer month): ``n`` distinct rows and one of them.
+
+    Null key parts group as equal, so keys with a null part come out per
+    file too.  The codes and price are those of the file's row, meaningful
+    when ``n`` is 1.
+    """
+    fields = ("premise_code", "item_code", "price")
+    return rows.withColumn("_m", month_number()).groupBy(*KEY, "_m").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(f).alias(f) for f in fields]
+    )
+
+
 def earliest_file_rows(rows: DataFrame) -> DataFrame:
     """Every distinct row of each complete key's earliest file, with ``key_rows``.
 
@@ -151,8 +171,9 @@ def candidates(rows: DataFrame, keyed: bool, single_file: bool = False) -> DataF
     (keyed) or for insertion (without a key).
     """
     cols = [*RAW, "premise_key", "item_key", "key_rows"]
-    chosen = earliest_file_keys(rows, single_file) if keyed else earliest_file_rows(rows)
-    return chosen.select(*cols).unionByName(partial_key_rows(rows).select(*cols))
+    if keyed:
+        return earliest_file_keys(rows, single_file).select(*cols)
+    return earliest_file_rows(rows).select(*cols).unionByName(partial_key_rows(rows).select(*cols))
 
 
 def with_price_checks(df: DataFrame) -> DataFrame:

@@ -268,11 +268,10 @@ def backfill(
     stored = stored_keys(read_keys(spark, facts, spec, lo, hi), spec)
     fresh = new_rows(rows, stored)
     if keyed and quarantine is None:
-        chosen = earliest_file_keys(fresh).drop("files")
+        cand = candidates(fresh, True)
     else:
-        chosen = earliest_file_rows(fresh)
-    cols = [*RAW, "premise_key", "item_key", "key_rows"]
-    cand = chosen.select(*cols).unionByName(partial_key_rows(fresh).select(*cols))
+        cols = [*RAW, "premise_key", "item_key", "key_rows"]
+        cand = earliest_file_rows(fresh).select(*cols).unionByName(partial_key_rows(fresh).select(*cols))
     cand = classify(with_price_checks(cand), keyed)
 
     run = LoadRun(spark, root, "backfill", params, on_step)

@@ -70,19 +70,14 @@ def key_violations(feed: DataFrame) -> DataFrame:
     still differ).  ``null_key``: a key with a null part, per file, with its
     number of distinct rows there.  Codes stay as in the feed.
     """
-    rows = with_key_text(distinct_rows(feed, RAW))
-    conflicts = earliest_file_keys(rows).where(F.col("key_rows") > 1).select(
-        "date", "premise_code", "item_code", SOURCE_MONTH, F.lit(CONFLICT).alias("reason"),
+    keys = earliest_file_keys(with_key_text(distinct_rows(feed, RAW)))
+    flagged = keys.where(~key_complete() | (F.col("key_rows") > 1))
+    return flagged.select(
+        *FEED_KEY,
+        SOURCE_MONTH,
+        F.when(~key_complete(), F.lit(NULL_KEY)).otherwise(F.lit(CONFLICT)).alias("reason"),
         F.col("key_rows").cast("long").alias("rows"),
     )
-    partial = (
-        distinct_rows(feed, RAW)
-        .where(_null_part())
-        .groupBy(*FEED_KEY, SOURCE_MONTH)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(*FEED_KEY, SOURCE_MONTH, F.lit(NULL_KEY).alias("reason"), "rows")
-    )
-    return conflicts.unionByName(partial)
 
 
 # ------------------------------------------------------------------ conform_errors
