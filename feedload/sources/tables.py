@@ -39,7 +39,18 @@ def _missing_path(err: AnalysisException) -> bool:
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether anything exists at ``location``, through the cluster's file system."""
+    """Whether anything exists at ``location``, asked of the cluster's file system.
+
+    One metadata call to the Hadoop file system of the location's scheme, so
+    the cost does not grow with the number of files under it.  Without a JVM
+    gateway (a remote session) it falls back to resolving a scan of the path,
+    which fails fast for a path that does not exist.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    jsc = getattr(spark.sparkContext, "_jsc", None) if jvm is not None else None
+    if jvm is not None and jsc is not None:
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        return bool(path.getFileSystem(jsc.hadoopConfiguration()).exists(path))
     try:
         spark.read.format("binaryFile").option("pathGlobFilter", "_none_").load(location)
         return True
@@ -81,6 +92,19 @@ def ensure_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return True
 
 
+def _months_between(lo: dt.date, hi: dt.date) -> list[str]:
+    out, y, m = [], lo.year, lo.month
+    while (y, m) <= (hi.year, hi.month):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+#: A date range spanning at most this many months is read by listing only
+#: its month folders; wider ranges list the table and prune by partition filter.
+LIST_MONTHS_LIMIT = 36
+
+
 def read_table(
     spark: SparkSession,
     location: str,
@@ -90,19 +114,34 @@ def read_table(
 ) -> DataFrame:
     """Scan a stored table, optionally only data dates ``lo`` through ``hi``.
 
-    The date bounds become a partition filter on the hidden month column and
-    a pushed-down range on the date column.  Raises ``AnalysisException``
-    (``PATH_NOT_FOUND``) if the table does not exist.
+    With both bounds on a fact table, only the month folders of the range are
+    listed (a catch-up touches a few months of a table holding years), and
+    the dates become a pushed-down range filter.  Otherwise the table is
+    listed once and the bounds become partition filters.  Raises
+    ``AnalysisException`` (``PATH_NOT_FOUND``) if the table does not exist.
     """
-    df = spark.read.schema(_stored_schema(spec)).parquet(location)
+    lo = parse_day(lo) if lo is not None else None
+    hi = parse_day(hi) if hi is not None else None
+    reader = spark.read.schema(_stored_schema(spec))
+    months = _months_between(lo, hi) if (spec.partitioned and lo and hi and lo <= hi) else None
+    if months is not None and len(months) <= LIST_MONTHS_LIMIT:
+        if not path_exists(spark, location):
+            df = reader.parquet(location)
+        else:
+            folders = [f"{location.rstrip('/')}/{MONTH_PARTITION}={m}" for m in months]
+            folders = [f for f in folders if path_exists(spark, f)]
+            if folders:
+                df = reader.option("basePath", location).parquet(*folders)
+            else:
+                df = spark.createDataFrame([], _stored_schema(spec))
+    else:
+        df = reader.parquet(location)
     date_col = F.col(spec.date_col)
     if lo is not None:
-        lo = parse_day(lo)
         df = df.where(date_col >= F.lit(lo))
         if spec.partitioned:
             df = df.where(F.col(MONTH_PARTITION) >= F.lit(lo.strftime("%Y-%m")))
     if hi is not None:
-        hi = parse_day(hi)
         df = df.where(date_col <= F.lit(hi))
         if spec.partitioned:
             df = df.where(F.col(MONTH_PARTITION) <= F.lit(hi.strftime("%Y-%m")))
@@ -115,21 +154,9 @@ def read_keys(
     spec: TableSpec,
     lo: dt.date | str | None = None,
     hi: dt.date | str | None = None,
-    months: list[str] | None = None,
 ) -> DataFrame:
-    """Only the key columns of a stored table, pruned to a date range or months."""
-    df = read_table(spark, location, spec, lo, hi)
-    if months is not None and spec.partitioned:
-        df = (
-            spark.read.schema(_stored_schema(spec))
-            .parquet(location)
-            .where(F.col(MONTH_PARTITION).isin(sorted(set(months))))
-        )
-        if lo is not None:
-            df = df.where(F.col(spec.date_col) >= F.lit(parse_day(lo)))
-        if hi is not None:
-            df = df.where(F.col(spec.date_col) <= F.lit(parse_day(hi)))
-    return df.select(*spec.key)
+    """Only the key columns of a stored table, pruned to a date range."""
+    return read_table(spark, location, spec, lo, hi).select(*spec.key)
 
 
 def append_rows(df: DataFrame, location: str, spec: TableSpec) -> None:
