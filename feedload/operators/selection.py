@@ -52,7 +52,25 @@ def stored_keys(keys: DataFrame, spec: TableSpec) -> DataFrame:
     return keys.select(F.col(d).alias("date"), F.col(p).alias("premise_key"), F.col(i).alias("item_key"))
 
 
-def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+#: Stored-key sets up to this many rows are broadcast to the feed's tasks
+#: (about 70 bytes a key in the hash relation, so some 35 MB); larger ones
+#: are joined by a shuffle on the key.
+BROADCAST_KEYS_LIMIT = 500_000
+
+
+def checked_side(df: DataFrame, limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
+    """Hint ``df`` as a broadcast side if it has at most ``limit`` rows, else as sort-merge.
+
+    Spark estimates a Parquet scan's size from its compressed files, which
+    for text keys can be ten times too small, so the choice is made from a
+    row count of the (already pruned) side instead.  The count stops early
+    once the limit is passed.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df.hint("merge")
+
+
+def new_rows(rows: DataFrame, stored: DataFrame, broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
     """Rows whose key is not stored, compared with plain equality.
 
     Only the key is compared, never the price, so a corrected price for a
@@ -64,11 +82,12 @@ def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     the per-file distinct, which would shuffle raw rows, exact copies
     included, by key before they are combined.  The outer join stays above
     the distinct, so copies are merged map-side first, and the distinct
-    stored keys share the join's hash partitioning on the key.  When the
-    stored keys are small (a catch-up's few days), Spark broadcasts them
-    after checking their size.
+    stored keys share the join's hash partitioning on the key.  The stored
+    side is broadcast only when a row count proves it small (a catch-up's few
+    days); otherwise both sides are shuffled on the key.
     """
-    hits = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    hits = checked_side(stored.select(*KEY), broadcast_limit)
+    hits = hits.distinct().withColumn("_stored", F.lit(True))
     return rows.join(hits, list(KEY), "left").where(F.col("_stored").isNull()).drop("_stored")
 
 

@@ -29,7 +29,8 @@ from feedload.plans import pipelines, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
 from feedload.sources.tables import append_rows, ensure_table, read_table, table_schema
-from feedload.spec import LOAD_LOG, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
+from feedload.functions.calendar import year_month
+from feedload.spec import LOAD_LOG, MONTH_PARTITION, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
 
 #: Where the feed publishes each month's file; ``%s`` is the ``yyyy-MM`` month.
 FEED_URL_TEMPLATE = "https://opendata.example.net/prices/price_%s.parquet"
@@ -82,7 +83,13 @@ class Workspace:
         self.quarantine = f"{self.root}/quarantine"
 
     def seed_facts(self, facts: DataFrame, spec: TableSpec = PRICE) -> "Workspace":
-        append_rows(facts.select(*spec.names), self.facts, spec)
+        """Copy stored facts into the working table's month layout without a shuffle.
+
+        Each task writes the months its input split holds; the stored table
+        is in date order, so that is a few months per task.
+        """
+        out = facts.select(*spec.names).withColumn(MONTH_PARTITION, year_month(spec.date_col))
+        out.sortWithinPartitions(MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(self.facts)
         return self
 
     def seed_log(self, log: DataFrame) -> "Workspace":

@@ -180,7 +180,9 @@ def write_audit_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = seeded(spark, t, label="publish")
     r = jobs.run_catch_up(spark, t, ws)
     root = pipelines.runs_root_for(ws.log)
-    steps = spark.read.parquet(journal_path(root)).select("run_id", "kind", "step", "at")
+    steps = spark.read.schema("run_id string, kind string, step string, params string, at string").json(
+        journal_path(root)
+    ).select("run_id", "kind", "step", "at")
     inserted = (r.inserted.count() if r is not None else 0)
     return steps.withColumn("rows_inserted", F.lit(inserted).cast("long")).orderBy("at")
 

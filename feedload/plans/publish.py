@@ -119,20 +119,43 @@ class LoadRun:
         return self.spark.read.parquet(self.path(name))
 
     def mark(self, step: str) -> None:
-        row = (
-            self.run_id,
-            self.kind,
-            step,
-            json.dumps(self.params, default=str, sort_keys=True),
-            dt.datetime.now(dt.timezone.utc).isoformat(),
-        )
-        self.spark.createDataFrame([row], _JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(
-            journal_path(self.runs_root)
-        )
+        """Record a finished step as one small JSON file in the journal folder.
+
+        Each step is its own file, written in one call to the cluster's file
+        system (or by a one-row Spark write without a JVM gateway), so
+        recording a step never rewrites earlier entries.
+        """
+        entry = {
+            "run_id": self.run_id,
+            "kind": self.kind,
+            "step": step,
+            "params": json.dumps(self.params, default=str, sort_keys=True),
+            "at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        }
+        folder = journal_path(self.runs_root)
+        name = f"{self.run_id}-{step}-{uuid.uuid4().hex[:8]}.json"
+        if not _write_small_file(self.spark, f"{folder}/{name}", json.dumps(entry) + "\n"):
+            self.spark.createDataFrame([tuple(entry.values())], _JOURNAL_SCHEMA).coalesce(1).write.mode(
+                "append"
+            ).json(folder)
         if self.on_step is not None:
             self.on_step(step)
 
 
+def _write_small_file(spark: SparkSession, location: str, text: str) -> bool:
+    jvm = getattr(spark, "_jvm", None)
+    jsc = getattr(spark.sparkContext, "_jsc", None) if jvm is not None else None
+    if jvm is None or jsc is None:
+        return False
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    out = path.getFileSystem(jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def journal_path(runs_root: str) -> str:
     return f"{runs_root.rstrip('/')}/_journal"
 
@@ -145,7 +168,7 @@ def unfinished_runs(spark: SparkSession, runs_root: str) -> list[dict]:
     """
     if not path_exists(spark, journal_path(runs_root)):
         return []
-    j = spark.read.schema(_JOURNAL_SCHEMA).parquet(journal_path(runs_root))
+    j = spark.read.schema(_JOURNAL_SCHEMA).json(journal_path(runs_root))
     per_run = j.groupBy("run_id", "kind").agg(
         F.collect_set("step").alias("steps"), F.max("params").alias("params"), F.min("at").alias("started")
     )

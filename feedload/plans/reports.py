@@ -194,16 +194,30 @@ HAVING COUNT(DISTINCT source_month) >= 2
 
 
 def cross_file_keys(feed: DataFrame) -> DataFrame:
-    """Keys found in two or more monthly files, the file a backfill keeps and whether they disagree."""
+    """Keys found in two or more monthly files, the file a backfill keeps and whether they disagree.
+
+    Two hash aggregations with map-side partial steps: per key and file, then
+    per key.  Prices disagree unless the smallest and largest equal (NaN
+    equals NaN) and the key's prices are either all null or none.
+    """
     complete = feed.where(~_null_part())
-    per_key = complete.groupBy(*FEED_KEY).agg(
-        F.countDistinct(SOURCE_MONTH).cast("int").alias("files"),
-        F.min(SOURCE_MONTH).alias("first_month"),
-        (F.countDistinct("price") + F.max(F.col("price").isNull().cast("int"))).alias("_values"),
+    per_file = complete.groupBy(*FEED_KEY, SOURCE_MONTH).agg(
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
+        F.count("price").alias("priced"),
+        F.count(F.lit(1)).alias("n"),
     )
-    return per_key.where(F.col("files") >= 2).select(
-        *FEED_KEY, "files", "first_month", (F.col("_values") > 1).alias("prices_differ")
+    per_key = per_file.groupBy(*FEED_KEY).agg(
+        F.count(F.lit(1)).cast("int").alias("files"),
+        F.min(SOURCE_MONTH).alias("first_month"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.sum("priced").alias("priced"),
+        F.sum("n").alias("n"),
     )
+    mixed_nulls = (F.col("priced") > 0) & (F.col("priced") < F.col("n"))
+    differ = ~F.col("lo").eqNullSafe(F.col("hi")) | mixed_nulls
+    return per_key.where(F.col("files") >= 2).select(*FEED_KEY, "files", "first_month", differ.alias("prices_differ"))
 
 
 # ------------------------------------------------------------------ ignored_corrections

@@ -73,7 +73,9 @@ FEED_SCHEMA = T.StructType(
 def _epoch_state(spark: SparkSession, runs_root: str, epoch_key: str) -> set[str]:
     if not path_exists(spark, journal_path(runs_root)):
         return set()
-    j = spark.read.parquet(journal_path(runs_root))
+    j = spark.read.schema("run_id string, kind string, step string, params string, at string").json(
+        journal_path(runs_root)
+    )
     rows = j.where(F.get_json_object("params", "$.epoch_key") == epoch_key).select("step").collect()
     return {r.step for r in rows}
 
