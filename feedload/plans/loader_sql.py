@@ -169,3 +169,64 @@ SELECT '2026-11' AS year_month, m.url, CAST((SELECT COUNT(*) FROM fresh) AS INTE
   (SELECT list_sort(list(DISTINCT date)) FROM files WHERE date IS NOT NULL) AS dates
 FROM feed_manifest m WHERE m.year_month = '2026-11' AND NOT EXISTS (SELECT 1 FROM refused)
 """
+
+
+def _backfill_log(now: str, url_of: str, count: str = "COALESCE(fc.n, 0)") -> str:
+    return _bulk_ctes(stored=True, keyed=True) + f""",
+file_counts AS (SELECT source_month, COUNT(*) AS n FROM inserted GROUP BY ALL),
+file_dates AS (
+  SELECT DISTINCT date, source_month FROM price_feed
+  WHERE source_month IN (SELECT year_month FROM found) AND date IS NOT NULL),
+per_date AS (
+  SELECT date, MIN(source_month) AS first_month, MAX(source_month) AS last_month FROM file_dates GROUP BY date),
+upd AS (
+  SELECT p.date AS processed_date, {url_of} AS file_url, CAST({count} AS INTEGER) AS records_loaded
+  FROM per_date p LEFT JOIN file_counts fc ON fc.source_month = p.last_month
+  LEFT JOIN feed_manifest man ON man.year_month = p.first_month),
+merged AS (
+  SELECT COALESCE(l.processed_date, u.processed_date) AS processed_date,
+    CASE WHEN u.processed_date IS NOT NULL THEN TIMESTAMP '{now}' ELSE l.processed_at END AS processed_at,
+    CASE WHEN l.processed_date IS NOT NULL THEN l.file_url ELSE u.file_url END AS file_url,
+    CASE WHEN u.processed_date IS NOT NULL THEN u.records_loaded ELSE l.records_loaded END AS records_loaded
+  FROM processing_log l FULL OUTER JOIN upd u ON l.processed_date = u.processed_date)
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM refused)
+UNION ALL
+SELECT processed_date, processed_at, file_url, records_loaded FROM processing_log WHERE EXISTS (SELECT 1 FROM refused)
+"""
+
+
+BACKFILL_LOG_SQL = _backfill_log("2027-01-02 00:00:00", "man.url")
+#: A second identical run logs every date it saw again, with count 0 and the later time.
+BACKFILL_RERUN_SQL = _backfill_log("2027-01-03 00:00:00", "man.url", "0")
+#: The stopped-and-restarted run ends exactly as one uninterrupted run.
+BACKFILL_RESTART_SQL = BACKFILL_LOG_SQL
+#: Files read from the mirror: only dates logged for the first time take the new address.
+BACKFILL_RELOCATED_FILES_SQL = _backfill_log(
+    "2027-01-02 00:00:00", "'https://mirror.example.net/archive/price_' || p.first_month || '.parquet'"
+)
+
+def _catch_up_log() -> str:
+    body = _catch_up(_LOG_MARK, keyed=True)
+    ctes = body[: body.rindex("SELECT " + _CONFORMED)].rstrip()
+    return ctes + """,
+per_day AS (SELECT date, COUNT(*) AS n FROM inserted GROUP BY date),
+upd AS (
+  SELECT d.date AS processed_date, man.url AS file_url, CAST(d.n AS INTEGER) AS records_loaded
+  FROM per_day d LEFT JOIN feed_manifest man ON man.year_month = strftime(d.date, '%Y-%m')),
+merged AS (
+  SELECT COALESCE(l.processed_date, u.processed_date) AS processed_date,
+    CASE WHEN u.processed_date IS NOT NULL THEN TIMESTAMP '2027-01-02 00:00:00' ELSE l.processed_at END AS processed_at,
+    CASE WHEN l.processed_date IS NOT NULL THEN l.file_url ELSE u.file_url END AS file_url,
+    CASE WHEN u.processed_date IS NOT NULL THEN u.records_loaded ELSE l.records_loaded END AS records_loaded
+  FROM processing_log l FULL OUTER JOIN upd u ON l.processed_date = u.processed_date)
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM refused)
+UNION ALL
+SELECT processed_date, processed_at, file_url, records_loaded FROM processing_log WHERE EXISTS (SELECT 1 FROM refused)
+"""
+
+
+CATCH_UP_LOG_SQL = _catch_up_log()
+#: A second catch-up finds nothing new and logs no day, so the log is as after the first.
+CATCH_UP_RERUN_SQL = CATCH_UP_LOG_SQL
+#: The stopped-and-restarted catch-up ends exactly as one uninterrupted run.
+CATCH_UP_RESTART_SQL = CATCH_UP_LOG_SQL

@@ -23,6 +23,10 @@ CASES = [
     (jobs.load_month, sql.LOAD_MONTH_SQL),
     (jobs.append_file, sql.APPEND_FILE_SQL),
     (jobs.append_file_keyed, sql.APPEND_FILE_KEYED_SQL),
+    (jobs.backfill_log, sql.BACKFILL_LOG_SQL),
+    (jobs.backfill_rerun, sql.BACKFILL_RERUN_SQL),
+    (jobs.catch_up_log, sql.CATCH_UP_LOG_SQL),
+    (jobs.catch_up_rerun, sql.CATCH_UP_RERUN_SQL),
 ]
 
 
