@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedload.errors import LoadRejected
 from feedload.operators.audit import STORED
@@ -28,7 +27,7 @@ from feedload.operators.loadlog import LOG_COLUMNS
 from feedload.plans import pipelines, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
-from feedload.sources.tables import append_rows, ensure_table, read_table, table_schema
+from feedload.sources.tables import ensure_table, read_table, table_schema
 from feedload.functions.calendar import year_month
 from feedload.spec import LOAD_LOG, MONTH_PARTITION, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedload.errors import BadStatus, LoadRejected, MissingFile
 from feedload.functions.calendar import parse_day, run_date, run_time, year_month
-from feedload.operators.audit import CONFLICT, NULL_KEY, BAD_PRICE, NULL_DATE, append_key_offenders, has_rows
+from feedload.operators.audit import BAD_PRICE, CONFLICT, NULL_DATE, NULL_KEY, append_key_offenders, has_rows
 from feedload.operators.loadlog import (
     backfill_log_entries,
     high_water_mark,
@@ -42,7 +42,6 @@ from feedload.operators.selection import (
     RAW,
     candidates,
     distinct_rows,
-    earliest_file_keys,
     earliest_file_rows,
     key_complete,
     new_rows,
@@ -52,21 +51,17 @@ from feedload.operators.selection import (
     with_price_checks,
 )
 from feedload.plans.publish import (
-    DONE,
-    FACTS,
     REJECTED,
     STAGED,
     LoadRun,
     StepHook,
     finish_unfinished,
-    inserted_rows,
     publish,
     spec_to_json,
     stored_form,
 )
-from feedload.sources.feed import FOUND, MISSING, files_to_read, resolve_files
+from feedload.sources.feed import FOUND, MISSING
 from feedload.sources.tables import (
-    append_rows,
     ensure_table,
     path_exists,
     read_keys,

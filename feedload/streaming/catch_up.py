@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload.errors import LoadRejected
-from feedload.functions.calendar import ntz_literal, parse_day, run_time, utc_day, year_month
+from feedload.functions.calendar import ntz_literal, run_time, utc_day, year_month
 from feedload.operators.loadlog import high_water_mark, upsert
 from feedload.operators.selection import KEY, RAW, key_complete, new_rows, stored_keys, with_key_text, with_price_checks
 from feedload.plans.pipelines import classify, read_log, runs_root_for
@@ -55,7 +55,6 @@ from feedload.sources.tables import append_rows, path_exists, read_keys, replace
 from feedload.spec import DEFAULT_START, LOAD_LOG, PRICE, SOURCE_MONTH, TableSpec
 
 FAILED = "failed"
-LANDED = "landed_day"
 
 FEED_SCHEMA = T.StructType(
     [
