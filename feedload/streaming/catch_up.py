@@ -210,7 +210,9 @@ def catch_up_batch(
     if path_exists(spark, state):
         raw = raw.unionByName(spark.read.schema(raw.schema).parquet(state))
     landed = run.stage("landed", raw)
-    stored = stored_keys(read_keys(spark, facts, spec, mark, None), spec)
+    last = landed.agg(F.max(utc_day("landed_at")).alias("d")).first()["d"]
+    # Only keys dated from the mark through the last landing day can be pending.
+    stored = stored_keys(read_keys(spark, facts, spec, mark, max(last or mark, mark)), spec)
     judged, marks, refused, days = landed_batches(spark, landed, stored, manifest, mark, spec.enforce_key)
     if judged is None:
         run.mark(DONE)
