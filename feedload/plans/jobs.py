@@ -65,6 +65,8 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The feed, the stored facts, the load log and the manifest of a folder."""
+
     def t(name: str) -> DataFrame:
         return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
