@@ -27,7 +27,7 @@ from feedload.operators.loadlog import LOG_COLUMNS
 from feedload.plans import pipelines, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
-from feedload.sources.tables import ensure_table, read_table, table_schema
+from feedload.sources.tables import ensure_table, path_exists, read_table, table_schema
 from feedload.functions.calendar import year_month
 from feedload.spec import LOAD_LOG, MONTH_PARTITION, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
 
@@ -98,6 +98,9 @@ class Workspace:
         return self
 
     def read_facts(self, spec: TableSpec = PRICE) -> DataFrame:
+        """The working fact table, or no rows when no load has created it."""
+        if not path_exists(self.spark, self.facts):
+            return self.spark.createDataFrame([], spec.schema)
         return read_table(self.spark, self.facts, spec)
 
     def read_log(self) -> DataFrame:

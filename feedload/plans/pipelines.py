@@ -246,9 +246,6 @@ def backfill(
     done = _resume(spark, root, params, on_step)
     if done is not None:
         return _result(done, spec, True, resumed=True)
-    if create:
-        ensure_table(spark, facts, spec)
-
     files = _resolved(spark, months_in(start, as_of), manifest, "bulk_action")
     scan = feed.where(F.col(SOURCE_MONTH).isin([ym for ym, _ in files]))
     if lo is not None or hi is not None:
@@ -260,7 +257,10 @@ def backfill(
         _reject_null_dates("backfill", scan)
 
     rows = with_key_text(distinct_rows(scan, RAW))
-    stored = stored_keys(read_keys(spark, facts, spec, lo, hi), spec)
+    if create and not path_exists(spark, facts):
+        stored = spark.createDataFrame([], "date date, premise_key string, item_key string")
+    else:
+        stored = stored_keys(read_keys(spark, facts, spec, lo, hi), spec)
     fresh = new_rows(rows, stored)
     if keyed and quarantine is None:
         cand = candidates(fresh, True)
@@ -290,6 +290,9 @@ def backfill(
             "records_loaded",
         )
     run.stage("log", upsert(read_log(spark, log), updates))
+    if create:
+        # Created only once the audit has passed: a refused first load leaves no table behind.
+        ensure_table(spark, facts, spec)
     run.mark(STAGED)
     if quarantine is not None:
         bad = staged.where(F.col("reason").isNotNull()).select(*RAW, "reason", F.lit(run.run_id).alias("run_id"))

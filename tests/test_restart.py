@@ -39,5 +39,6 @@ def test_refused_run_writes_nothing(spark, small_dir):
     t = jobs.open_tables(spark, small_dir)
     ws = jobs.Workspace(spark)
     assert jobs.run_backfill(spark, t, ws, create=True) is None
-    assert ws.read_facts().count() == 0
-    assert ws.read_log().count() == 0
+    from feedload.sources.tables import path_exists
+
+    assert not path_exists(spark, ws.facts) and not path_exists(spark, ws.log)

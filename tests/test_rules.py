@@ -122,7 +122,9 @@ def test_conflicting_new_key_refuses_keyed_and_stores_keyless(spark):
     with pytest.raises(LoadRejected) as err:
         backfill(spark, ws, rows)
     assert {r.reason for r in err.value.violations.collect()} == {"conflict"}
-    assert facts(ws) == [] and ws.read_log().count() == 0
+    from feedload.sources.tables import path_exists
+
+    assert not path_exists(spark, ws.facts) and ws.read_log().count() == 0
     free = Workspace(spark)
     backfill(spark, free, rows, spec=PRICE_KEYLESS)
     assert len(facts(free, PRICE_KEYLESS)) == 7
@@ -192,7 +194,9 @@ def test_unstorable_price_or_extra_column_writes_nothing(spark):
     ws = Workspace(spark)
     with pytest.raises(LoadRejected):
         backfill(spark, ws, JANUARY + MARCH + [(D(2022, 3, 2), 5, 5, 100000000.0, "2022-03")])
-    assert facts(ws) == [] and ws.read_log().count() == 0
+    from feedload.sources.tables import path_exists
+
+    assert not path_exists(spark, ws.facts) and ws.read_log().count() == 0
     five = spark.createDataFrame([(D(2022, 1, 1), 1, 1, 1.0, 7)], "a date, b bigint, c bigint, d double, e int")
     with pytest.raises(SchemaMismatch):
         conform(five, PRICE)
