@@ -84,12 +84,19 @@ class Workspace:
         self.quarantine = f"{self.root}/quarantine"
 
     def seed_facts(self, facts: DataFrame, spec: TableSpec = PRICE) -> "Workspace":
-        """Copy stored facts into the working table's month layout without a shuffle.
+        """Copy stored facts into the working table's month layout.
 
         Each task writes the months its input split holds; the stored table
-        is in date order, so that is a few months per task.
+        is in date order, so that is a few months per task.  Only an input
+        with fewer splits than task slots is range-partitioned first.
         """
-        out = facts.select(*spec.names).withColumn(MONTH_PARTITION, year_month(spec.date_col))
+        out = facts.select(*spec.names)
+        slots = self.spark.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < slots:
+            # Too few input splits to keep the cluster busy: spread by date range,
+            # so each task still writes a contiguous run of months.
+            out = out.repartitionByRange(slots, spec.date_col)
+        out = out.withColumn(MONTH_PARTITION, year_month(spec.date_col))
         out.sortWithinPartitions(MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(self.facts)
         return self
 
