@@ -156,29 +156,27 @@ def file_key_counts(rows: DataFrame) -> DataFrame:
 
 
 def earliest_file_rows(rows: DataFrame) -> DataFrame:
-    """Every distinct row of each complete key's earliest file, with ``key_rows``.
-
-    For targets without a key, where all of them are stored.  The per-key
-    table is unique on the key, so the join back may split a skewed key.
+    """Every distinct row of each key's earliest file, with ``key_rows``.
+
+    For targets without a key, where all of them are stored, and for a
+    quarantine, which needs every row of a refused key.  Keys with a null
+    part never match one another across files, so each file's rows of such a
+    key are kept.  One pass: two hash aggregations find each key's earliest
+    file and its number of rows there, and a join on the key (null parts
+    matched as equal) brings the rows back; the per-key table is unique on
+    the join key, so adaptive execution may split a skewed key's rows.
     """
-    complete = rows.where(key_complete()).withColumn("_m", month_number())
-    per_key = complete.groupBy(*KEY).agg(F.min("_m").alias("_first"))
-    chosen = complete.join(per_key, list(KEY)).where(F.col("_m") == F.col("_first")).drop("_first", "_m")
-    counts = chosen.groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_rows"))
-    return chosen.join(counts, list(KEY))
-
-
-def partial_key_rows(rows: DataFrame) -> DataFrame:
-    """Distinct rows with a null key part, with ``key_rows`` counted per key and file.
-
-    Null parts group as equal; such rows never match a stored key and never
-    suppress each other across files.
-    """
-    partial = rows.where(~key_complete())
-    counts = partial.groupBy(*KEY, SOURCE_MONTH).agg(F.count(F.lit(1)).alias("key_rows"))
-    renamed = counts.select(*[F.col(c).alias(f"_c_{c}") for c in (*KEY, SOURCE_MONTH)], "key_rows")
-    cond = [partial[c].eqNullSafe(renamed[f"_c_{c}"]) for c in (*KEY, SOURCE_MONTH)]
-    return partial.join(renamed, cond).select(*partial.columns, "key_rows")
+    tagged = rows.withColumn("_m", month_number()).withColumn(
+        "_g", F.when(key_complete(), F.lit(0)).otherwise(F.col("_m"))
+    )
+    per_file = tagged.groupBy(*KEY, "_g", "_m").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_file.groupBy(*KEY, "_g").agg(
+        F.min("_m").alias("_first"), F.min_by("n", "_m").alias("key_rows")
+    )
+    keys = per_key.select(*[F.col(c).alias(f"_k_{c}") for c in (*KEY, "_g")], "_first", "key_rows")
+    cond = [tagged[c].eqNullSafe(keys[f"_k_{c}"]) for c in (*KEY, "_g")]
+    joined = tagged.join(keys, cond).where(F.col("_m") == F.col("_first"))
+    return joined.select(*rows.columns, "key_rows")
 
 
 def candidates(rows: DataFrame, keyed: bool, single_file: bool = False) -> DataFrame:
@@ -192,7 +190,7 @@ def candidates(rows: DataFrame, keyed: bool, single_file: bool = False) -> DataF
     cols = [*RAW, "premise_key", "item_key", "key_rows"]
     if keyed:
         return earliest_file_keys(rows, single_file).select(*cols)
-    return earliest_file_rows(rows).select(*cols).unionByName(partial_key_rows(rows).select(*cols))
+    return earliest_file_rows(rows).select(*cols)
 
 
 def with_price_checks(df: DataFrame) -> DataFrame:

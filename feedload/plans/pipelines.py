@@ -45,7 +45,6 @@ from feedload.operators.selection import (
     earliest_file_rows,
     key_complete,
     new_rows,
-    partial_key_rows,
     stored_keys,
     with_key_text,
     with_price_checks,
@@ -265,8 +264,7 @@ def backfill(
     if keyed and quarantine is None:
         cand = candidates(fresh, True)
     else:
-        cols = [*RAW, "premise_key", "item_key", "key_rows"]
-        cand = earliest_file_rows(fresh).select(*cols).unionByName(partial_key_rows(fresh).select(*cols))
+        cand = earliest_file_rows(fresh).select(*RAW, "premise_key", "item_key", "key_rows")
     cand = classify(with_price_checks(cand), keyed)
 
     run = LoadRun(spark, root, "backfill", params, on_step)
