@@ -80,3 +80,13 @@ def stream_append_raw(
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
     """The target's rows as committed by the stream."""
     return spark.read.parquet(target).select(*RAW_TARGET_COLUMNS)
+
+
+#: What the raw append stream has appended once every landed file is processed.
+STREAM_APPEND_RAW_SQL = """
+SELECT date, CAST(premise_code AS VARCHAR) AS premise_code, CAST(item_code AS VARCHAR) AS item_code,
+  CASE WHEN isnan(price) THEN NULL ELSE CAST(round(price, 2) AS DECIMAL(10, 2)) END AS price,
+  source_month, landed_at
+FROM price_feed
+WHERE price IS NULL OR isnan(price) OR abs(round(price, 2)) < 100000000
+"""

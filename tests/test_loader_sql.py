@@ -6,6 +6,7 @@ import pytest
 
 from feedload.plans import jobs
 from feedload.plans import loader_sql as sql
+from feedload.streaming import append_raw
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -27,6 +28,7 @@ CASES = [
     (jobs.backfill_rerun, sql.BACKFILL_RERUN_SQL),
     (jobs.catch_up_log, sql.CATCH_UP_LOG_SQL),
     (jobs.catch_up_rerun, sql.CATCH_UP_RERUN_SQL),
+    (jobs.stream_append_raw, append_raw.STREAM_APPEND_RAW_SQL),
 ]
 
 
