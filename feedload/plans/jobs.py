@@ -481,7 +481,7 @@ def stream_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _refused(err: BaseException) -> bool:
     text = f"{type(err).__name__}: {err}"
-    return isinstance(err, LoadRejected) or "LoadRejected" in text or "cannot store" in text
+    return isinstance(err, LoadRejected) or "LoadRejected" in text or "was refused" in text
 
 
 def stream_append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,9 +161,28 @@ def landed_batches(
     mark_df = spark.createDataFrame(marks, "b date, _m date")
     judged = cand.join(mark_df, "b").where(F.col("date") >= F.col("_m")).drop("_m")
     refused = judged.where(F.col("reason").isNotNull()).agg(F.min("b").alias("f")).first()["f"]
+    unreadable = _first_unreadable_day(marks, manifest)
+    if unreadable is not None and (refused is None or unreadable < refused):
+        refused = unreadable
     return judged, marks, refused, days
 
 
+def _first_unreadable_day(marks: list[tuple[dt.date, dt.date]], manifest: DataFrame) -> dt.date | None:
+    """The first landing day whose pending days fall in a month that is neither found nor missing.
+
+    Such a catch-up fails, as it cannot tell whether that month's file holds
+    rows.  The manifest has one row per month, so it is read on the driver.
+    """
+    status = {r.year_month: r.http_status for r in manifest.select("year_month", "http_status").collect()}
+    for day, mark in marks:
+        month = dt.date(mark.year, mark.month, 1)
+        while month <= day:
+            if status.get(month.strftime("%Y-%m")) not in (200, 404):
+                return day
+            month = dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+    return None
+
+
 def catch_up_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -240,7 +259,7 @@ def catch_up_batch(
     if refused is not None:
         run.mark(FAILED)
         run.mark(DONE)
-        raise LoadRejected(f"landing day {refused} holds rows the target cannot store (stopped before {cut})")
+        raise LoadRejected(f"the catch-up for landing day {refused} was refused; the stream stopped before {cut}")
     run.mark(DONE)
     return run
 

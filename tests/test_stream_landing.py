@@ -77,13 +77,14 @@ def setting(spark, scratch):
     return stored, log, manifest
 
 
-def expected(feed):
-    status = {"2025-03": 200, "2025-04": 200}
+def expected(feed, april=200):
+    status = {"2025-03": 200, "2025-04": april}
     return brute.stream(feed, {(D(2025, 3, 3), "10", "1")}, status, D(2025, 3, 3))
 
 
-def run(spark, scratch, setting, name, per_trigger, days_first=None):
-    stored, log, manifest = setting
+def run(spark, scratch, setting, name, per_trigger, days_first=None, manifest=None):
+    stored, log, default_manifest = setting
+    manifest = manifest if manifest is not None else default_manifest
     feed = rows()
     days = sorted({r["landed_at"].date() for r in feed})
     ws = jobs.Workspace(spark, name)
@@ -96,7 +97,13 @@ def run(spark, scratch, setting, name, per_trigger, days_first=None):
         write_landing(landing, feed, days[days_first:])
     else:
         write_landing(landing, feed, days)
-    root = stream_catch_up(spark, landing, manifest, ws.facts, ws.log, checkpoint, max_files_per_trigger=per_trigger)
+    try:
+        root = stream_catch_up(spark, landing, manifest, ws.facts, ws.log, checkpoint,
+                               max_files_per_trigger=per_trigger)
+    except Exception as err:
+        if "was refused" not in str(err):
+            raise
+        root = f"{ws.log}_runs"
     return streamed_rows(spark, root).collect(), ws
 
 
@@ -117,3 +124,12 @@ def test_restart_resumes_after_last_batch(spark, scratch, setting):
     assert_same_rows(got, expected(rows()))
     facts = ws.read_facts().collect()
     assert len(facts) == len(expected(rows())) + 1
+
+
+def test_month_of_unknown_status_stops_the_stream(spark, scratch, setting):
+    # April's file answers with a server error, so the first landing day with an April pending day fails.
+    manifest = spark.createDataFrame(
+        [("2025-03", "u3", 200), ("2025-04", "u4", 500)], "year_month string, url string, http_status int"
+    )
+    got, _ = run(spark, scratch, setting, "status", None, manifest=manifest)
+    assert_same_rows(got, expected(rows(), april=500))
