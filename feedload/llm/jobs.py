@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import bpe, sharding
+from feedload.llm import bpe, licenses, phrase_index, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,36 @@ def tokenize_corpus(spark: SparkSession, folder: str, tokenizer: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def find_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of a benchmark item."""
+    found = phrase_index.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or grants, and how closely the wording fits."""
+    found = table(spark, folder, "documents").select("doc_id", licenses.license_mentions(F.col("text")).alias("found")).select("doc_id", "found.*")
+    starts = F.transform("names", lambda m: m["start"])
+    named = F.transform("names", lambda m: m["label"])
+    granted = F.transform("notices", lambda m: m["label"])
+    alike = F.transform("notices", lambda m: m["similarity"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, granted)), ",").alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max(alike), F.lit(0.0))).alias("score"),
+        F.col("notices"),
+    )
