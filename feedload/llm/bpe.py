@@ -58,7 +58,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
-        self.letters = byte_letters()
+        self.letters = str.maketrans(dict(enumerate(byte_letters())))
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
@@ -68,7 +68,7 @@ class Vocabulary:
             self.parts[ids[left + right]] = (a, b, rank)
         self.tails: dict[int, list[tuple[int, int]]] = {}
         self.heads: dict[int, list[tuple[int, int]]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.usable: dict[str, int] = {}
         reached: set[int] = set()
         self.automaton = ahocorasick.Automaton()
@@ -112,20 +112,23 @@ class Vocabulary:
         return False
 
     def _compatible(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if pair not in self.fits:
+        pair = left << 32 | right
+        fits = self.fits.get(pair)
+        if fits is None:
             if len(self.fits) >= WORDS_KEPT:
                 self.fits.clear()
-            self.fits[pair] = not self._merges_across(left, right)
-        return self.fits[pair]
+            fits = self.fits[pair] = not self._merges_across(left, right)
+        return fits
 
     def encode_piece(self, piece: str) -> list[int]:
         """Tokens of one word, written in byte letters with its end mark."""
-        longest = list(self.automaton.iter_long(piece))
-        tokens = [t for _, (_, t) in longest]
-        if sum([n for _, (n, _) in longest]) == len(piece) and all(map(self._compatible, tokens, tokens[1:])):
-            return tokens
-        return self._backtrack(piece)
+        covered, tokens, compatible = 0, [], self._compatible
+        for _, (length, token) in self.automaton.iter_long(piece):
+            if tokens and not compatible(tokens[-1], token):
+                return self._backtrack(piece)
+            covered += length
+            tokens.append(token)
+        return tokens if covered == len(piece) else self._backtrack(piece)
 
     def _backtrack(self, piece: str) -> list[int]:
         reachable = [True] * (len(piece) + 1)
@@ -158,13 +161,13 @@ class Vocabulary:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in self.pieces.findall(lowered):
+            lowered = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            for piece in (lowered,) if lowered.isalpha() else self.pieces.findall(lowered):
                 found = self.known.get(piece)
                 if found is None:
                     if len(self.known) >= WORDS_KEPT:
                         self.known.clear()
-                    found = self.known[piece] = self.encode_piece("".join([self.letters[b] for b in piece.encode()]) + END)
+                    found = self.known[piece] = self.encode_piece(piece.encode().decode("latin-1").translate(self.letters) + END)
                 out += found
         return tuple(out)
 

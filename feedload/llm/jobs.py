@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import bpe, licenses, phrase_index, sharding
+from feedload.llm import bpe, licenses, near_duplicates, phrase_index, quality_rules, sharding
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,16 @@ def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max(alike), F.lit(0.0))).alias("score"),
         F.col("notices"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share three quarters of their word shingles, directly or through others."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    rows, cutoffs = quality_rules.judged(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return quality_rules.with_verdict(rows, cutoffs).select(
+        "doc_id", "s.n_words", "s.word_chars", "s.n_symbols", F.col("s.lines.dup").alias("n_dup_lines"), "s.n_repeat_words", "base_failed", "kept", "severity"
+    )
