@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import bpe, licenses, near_duplicates, phrase_index, quality_rules, sharding
+from feedload.llm import bpe, credentials, licenses, main_text, near_duplicates, phrase_index, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,27 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.with_verdict(rows, cutoffs).select(
         "doc_id", "s.n_words", "s.word_chars", "s.n_symbols", F.col("s.lines.dup").alias("n_dup_lines"), "s.n_repeat_words", "base_failed", "kept", "severity"
     )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from three quarters of them; the rest is held out to measure the scores."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = toxicity.learn_from_labels(documents.filter(~F.coalesce(held_out, F.lit(False))), table(spark, folder, "labels"))
+    scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    pages = table(spark, folder, "pages").select("page_id", "url", main_text.extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and digest of those that show by themselves, and all spans."""
+    found = credentials.find_secrets(table(spark, folder, "documents"), ["doc_id"])
+    ranks = {kind: rank for rank, kind in enumerate(credentials.KINDS)}
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["rank"] == ranks[kind])).cast("long").alias(f"n_{kind}")
+    plain = F.filter("spans", lambda s: s["rank"] < len(credentials.BASE))
+    return found.select("doc_id", *map(count, credentials.BASE), F.sha2(credentials.written(plain), 256).alias("base_sha256"), credentials.written(F.col("spans")).alias("spans"))

@@ -34,11 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedload.llm.graph import components
-from feedload.llm.store import stored
+from feedload.llm.store import chosen, stored
 from feedload.llm.words import SPACED, portions, splitmix, text_bytes, word_hashes
 
 WORDS = 5
-BUNDLE_BYTES = 16 << 20  # of text whose shingles are packed together
+BUNDLE_BYTES = 8 << 20  # of text whose shingles are packed together
 RANGE_BYTES = 12 << 20  # of text for each range of hashes
 GROUP_BYTES = 24 << 20  # of shingle hashes compared in one task
 FACTORS = splitmix(np.arange(101, 101 + WORDS, dtype=np.uint64)) | np.uint64(1)
@@ -150,11 +150,8 @@ def _decided(row: dict, met: np.ndarray, kind: pa.DataType) -> pa.Table:
 
 def candidate_sets(documents: DataFrame, found: DataFrame) -> DataFrame:
     """``digest``, ``n`` and ``shingles`` of every set that may link, numbered by ``node``."""
-    chosen = found.filter("may_link").groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*")
-    chosen = stored(chosen, "candidates").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    few = chosen.count() <= 1_000_000
-    rows = documents.select("doc_id", "text")
-    rows = rows.join(F.broadcast(chosen) if few else chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")), "left_semi")
+    one = found.filter("may_link").groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*")
+    rows = chosen(documents.select("doc_id", "text"), one)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +293,11 @@ def linked_sets(sets: DataFrame, groups: DataFrame, group_bytes: int = GROUP_BYT
 
 
 def near_duplicates(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """A row for each document: ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is linked to."""
+    """A row for each document: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``component``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach; ``component`` names the
+    documents linked to others, also those without an id, and is null for the rest.
+    """
     found = stored(profiles(documents), "shingle-profiles")
     sets = candidate_sets(documents, found)
     joined = components(linked_sets(sets, candidate_groups(sets), group_bytes)).join(sets.select("node", "digest"), "node")
@@ -304,5 +305,18 @@ def near_duplicates(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> Dat
     classes = smallest.join(joined.select("digest", "component").distinct(), "digest", "left").filter("copies > 1 or component is not null")
     classes = stored(classes.withColumn("component", F.coalesce(F.col("component").cast("string"), F.hex("digest"))), "classes")
     least = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = classes.join(least, "component").select("digest", "component_id")
-    return found.join(named, "digest", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(least, "component").select("digest", "component", "component_id")
+    return found.join(named, "digest", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component")
+
+
+def keep_one(documents: DataFrame) -> DataFrame:
+    """One document of each component, the one with the smallest ``doc_id``, and all that link with nothing."""
+    linked = stored(near_duplicates(documents).filter("component is not null").groupBy("component", "doc_id", "text_hash").count(), "components")
+    first = linked.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    marked = linked.join(first, "component").withColumn("kept", F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+    rest = chosen(documents, marked.filter("not kept"), "left_anti")
+    repeated = stored(marked.filter("kept and count > 1"), "repeated")
+    if repeated.isEmpty():
+        return rest
+    once = chosen(documents, repeated).dropDuplicates(["doc_id", "text"])
+    return chosen(rest, repeated, "left_anti").unionByName(once)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedload.llm.store import stored
+from feedload.llm.store import chosen, stored
 from feedload.llm.words import ALPHANUMERIC, portions, text_bytes, word_hashes
 
 BLOCK_BYTES = 4 << 20  # of text in a block, or one longer document
@@ -179,3 +179,10 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> D
         covered_words(F.col("matches")).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"]))).alias("items"),
     )
+
+
+def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``documents`` without those that repeat a window of a test item."""
+    keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    hits = search(build_index(keyed, "key"), items, window=window).filter(F.exists("matches", lambda m: m["exact"]))
+    return chosen(documents, hits.select("key.*"), "left_anti")
