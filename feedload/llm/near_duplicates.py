@@ -312,8 +312,9 @@ def near_duplicates(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> Dat
 def keep_one(documents: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest ``doc_id``, and all that link with nothing."""
     linked = stored(near_duplicates(documents).filter("component is not null").groupBy("component", "doc_id", "text_hash").count(), "components")
-    first = linked.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    marked = linked.join(first, "component").withColumn("kept", F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+    linked = linked.withColumn("order", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+    first = linked.groupBy("component").agg(F.min("order").alias("first"))
+    marked = linked.join(first, "component").withColumn("kept", F.col("order").eqNullSafe(F.col("first")))
     rest = chosen(documents, marked.filter("not kept"), "left_anti")
     repeated = stored(marked.filter("kept and count > 1"), "repeated")
     if repeated.isEmpty():

@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedload.llm.store import stored
+
 SAMPLE = 4000
 MEMBERS = 3
 BUCKETS = 1 << 20
@@ -89,18 +91,22 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float) -> np.ndarray:
     return whole
 
 
-def train(texts: DataFrame, prior: float, sample: int = SAMPLE, members: int = MEMBERS) -> np.ndarray:
-    """Mean weights of ``members`` classifiers learnt from columns ``text`` and ``toxic``, true for the confirmed ones."""
+def draw(texts: DataFrame, sample: int = SAMPLE, members: int = MEMBERS) -> DataFrame:
+    """About ``sample`` confirmed and ``sample`` unlabelled ids for each member, from columns ``doc_id`` and ``toxic``.
+
+    Confirmed texts are part of the unlabelled corpus too, so an id may be drawn as either.
+    """
     counts = texts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")).first()
-    if not counts.toxic:
-        return np.append(np.zeros(BUCKETS), -40.0)
-    # Confirmed texts are also part of the unlabelled corpus, so a row may be drawn as either.
     drawn = []
     for member in range(members):
         for toxic, among, total in ((True, F.col("toxic"), counts.toxic), (False, F.lit(True), counts.texts)):
-            lot = F.pmod(F.xxhash64("text", F.lit(2 * member + toxic)), F.lit(1 << 30)) / (1 << 30)
-            drawn.append(F.when(among & (lot < sample / total), F.struct(F.lit(member).alias("member"), F.lit(toxic).alias("confirmed"))))
-    rows = texts.select("text", F.explode(F.array_compact(F.array(*drawn))).alias("d")).select("d.*", "text")
+            lot = F.pmod(F.xxhash64("doc_id", F.lit(2 * member + toxic)), F.lit(1 << 30)) / (1 << 30)
+            drawn.append(F.when(among & (lot < sample / max(1, total)), F.struct(F.lit(member).alias("member"), F.lit(toxic).alias("confirmed"))))
+    return texts.select("doc_id", F.explode(F.array_compact(F.array(*drawn))).alias("d")).select("doc_id", "d.*")
+
+
+def train(rows: DataFrame, prior: float) -> np.ndarray:
+    """Mean weights of one classifier for each ``member``, from columns ``member``, ``confirmed`` and ``text``."""
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["confirmed", "text"])
@@ -108,7 +114,7 @@ def train(texts: DataFrame, prior: float, sample: int = SAMPLE, members: int = M
         return pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()]})
 
     learnt = rows.groupBy("member").applyInPandas(learn, "weights binary").collect()
-    return np.mean([np.frombuffer(r.weights, np.float32) for r in learnt], axis=0)
+    return np.mean([np.frombuffer(r.weights, np.float32) for r in learnt] or [np.zeros(BUCKETS + 1)], axis=0)
 
 
 class Scorer:
@@ -156,5 +162,7 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights learnt from ``documents`` (``doc_id``, ``text``) and those of their ``labels`` that say ``toxic``."""
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.join(documents.select("doc_id").distinct(), "doc_id", "left_semi").agg(F.avg("toxic")).first()[0]
-    rows = documents.join(marks, "doc_id", "left").select("text", (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
-    return train(rows, prior or 0.0)
+    ids = documents.select("doc_id").filter("doc_id is not null").distinct()
+    drawn = draw(ids.join(marks, "doc_id", "left").select("doc_id", (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic")))
+    # A few thousand ids, so the texts stay where they are until they are picked.
+    return train(documents.join(F.broadcast(stored(drawn, "drawn")), "doc_id").select("member", "confirmed", "text"), prior or 0.0)
