@@ -26,10 +26,9 @@ _FRACTIONAL = (T.FloatType, T.DoubleType)
 
 
 def code_digits(c: Column, dtype: T.DataType) -> Column:
-    """A code as decimal-digit text, whatever numeric or text type it has."""
+    """A code as text: decimal digits for numbers, text codes as they are."""
     if isinstance(dtype, T.StringType):
-        trimmed = F.trim(c)
-        return F.coalesce(trimmed.try_cast("bigint").cast("string"), trimmed)
+        return c
     if isinstance(dtype, _INTEGRAL):
         return c.cast("string")
     if isinstance(dtype, _FRACTIONAL):
@@ -63,8 +62,11 @@ def rounded_price(c: Column, dtype: T.DataType = T.DoubleType()) -> Column:
 
 
 def price_unstorable(c: Column, dtype: T.DataType = T.DoubleType()) -> Column:
-    """True where the cent-rounded price is too large for DECIMAL(10,2), infinities included."""
-    return F.coalesce(F.abs(rounded_price(c, dtype)) >= F.lit(PRICE_LIMIT), F.lit(False))
+    """True where the cent-rounded price is too large for DECIMAL(10,2), infinities included, or text is no number."""
+    too_large = F.coalesce(F.abs(rounded_price(c, dtype)) >= F.lit(PRICE_LIMIT), F.lit(False))
+    if isinstance(dtype, T.StringType):
+        return too_large | (c.isNotNull() & _numeric_price(c, dtype).isNull())
+    return too_large
 
 
 def cents(c: Column, dtype: T.DataType = T.DoubleType(), precision: int = 10, scale: int = 2) -> Column:

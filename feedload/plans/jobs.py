@@ -463,6 +463,14 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
+def landed_feed(tables_dir: str) -> str:
+    """The feed as a stream's source, whether it is one file or a folder of them.
+
+    A plain path must be a folder; a pattern, here one that matches a single name, may be either.
+    """
+    return f"{tables_dir}/price_feed.parque[t]"
+
+
 def stream_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catch-up as a stream over the landed feed; every row it inserted."""
     from feedload.streaming.catch_up import stream_catch_up as run_stream, streamed_rows
@@ -470,8 +478,8 @@ def stream_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     ws = seeded(spark, t, label="stream")
     try:
-        root = run_stream(spark, tables_dir, t.manifest, ws.facts, ws.log, f"{ws.root}/checkpoint",
-                          now=NOW, default_start=START, glob="price_feed.parquet")
+        root = run_stream(spark, landed_feed(tables_dir), t.manifest, ws.facts, ws.log,
+                          f"{ws.root}/checkpoint", now=NOW, default_start=START)
     except Exception as err:
         if not _refused(err):
             raise
@@ -489,6 +497,5 @@ def stream_append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedload.streaming.append_raw import appended_rows, stream_append_raw as run_stream
 
     ws = Workspace(spark, "append-stream")
-    run_stream(spark, tables_dir, ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint",
-               glob="price_feed.parquet")
+    run_stream(spark, landed_feed(tables_dir), ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint")
     return appended_rows(spark, ws.facts)

@@ -120,8 +120,8 @@ def _resolved(spark: SparkSession, months: list[str], manifest: DataFrame, actio
             failing.append(f"{ym} ({status})")
     if failing:
         if action == "append_action" and all(f.endswith("(404)") for f in failing):
-            raise MissingFile(f"file not found for {', '.join(failing[:12])}")
-        raise BadStatus(f"cannot read monthly files: {', '.join(failing[:12])}")
+            raise MissingFile(f"file not found for {', '.join(failing)}")
+        raise BadStatus(f"cannot read monthly files: {', '.join(failing)}")
     return out
 
 
@@ -292,9 +292,6 @@ def backfill(
         # Created only once the audit has passed: a refused first load leaves no table behind.
         ensure_table(spark, facts, spec)
     run.mark(STAGED)
-    if quarantine is not None:
-        bad = staged.where(F.col("reason").isNotNull()).select(*RAW, "reason", F.lit(run.run_id).alias("run_id"))
-        bad.write.mode("append").parquet(quarantine)
     publish(run, facts, spec, log)
     return _result(run, spec, True)
 
@@ -440,6 +437,8 @@ def load_day(
 ) -> DataFrame:
     """Load one day's rows from its own month's file idempotently; return the count.
 
+    Finishes stopped runs first.
+
     One row: ``processed_date``, ``file_url`` and ``records_loaded`` (0 when
     nothing was new or the file is missing).
     """
@@ -451,11 +450,12 @@ def load_day(
         return spark.createDataFrame([(day, url, 0)], out_schema)
     if status != FOUND:
         raise BadStatus(f"cannot read {month}: status {status}")
+    root = runs_root or f"{facts.rstrip('/')}_runs"
+    finish_unfinished(spark, root, on_step)
     scan = feed.where((F.col(SOURCE_MONTH) == month) & (F.col("date") == F.lit(day)))
     rows = with_key_text(distinct_rows(scan, RAW))
     stored = stored_keys(read_keys(spark, facts, spec, day, day), spec)
     cand = classify(with_price_checks(candidates(new_rows(rows, stored), spec.enforce_key, True)), spec.enforce_key)
-    root = runs_root or f"{facts.rstrip('/')}_runs"
     params = {"kind": "load_day", "day": day, "facts": facts, "spec": spec_to_json(spec), "lo": day, "hi": day}
     run = LoadRun(spark, root, "load_day", params, on_step)
     staged = run.stage("candidates", cand)
@@ -492,20 +492,22 @@ def append_file(
     assert [ym for ym, _ in files] == [month]
     scan = feed.where(F.col(SOURCE_MONTH) == month).select(*RAW)
     rows = with_price_checks(with_key_text(scan)).withColumn("key_rows", F.lit(1).cast("bigint"))
-    ensure_table(spark, target, spec)
     root = runs_root or f"{target.rstrip('/')}_runs"
     run = LoadRun(spark, root, "append_file", {"kind": "append_file", "month": month, "facts": target,
                                                 "spec": spec_to_json(spec)}, on_step)
     cand = rows.withColumn("reason", F.when(F.col("unstorable"), F.lit(BAD_PRICE)))
     staged = run.stage("candidates", cand)
     if spec.enforce_key:
+        there = path_exists(spark, target)
         bounds = staged.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-        stored = stored_keys(read_keys(spark, target, spec, bounds.lo, bounds.hi), spec)
+        held = read_keys(spark, target, spec, bounds.lo, bounds.hi) if there else spark.createDataFrame([], spec.schema).select(*spec.key)
+        stored = stored_keys(held, spec)
         offenders = append_key_offenders(staged, stored)
         if has_rows(offenders):
             run.mark(REJECTED)
             raise LoadRejected("append_file: keys that the keyed table refuses", offenders)
     _audit(run, staged)
+    ensure_table(spark, target, spec)  # a refused first load leaves no table behind
     run.mark(STAGED)
     publish(run, target, spec, None)
     return _result(run, spec, False)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.operators.selection import KEY, stored_keys
+from feedload.operators.selection import KEY, RAW, stored_keys
 from feedload.sources.tables import append_rows, path_exists, read_keys, replace_table
 from feedload.spec import LOAD_LOG, SOURCE_MONTH, TableSpec
 
@@ -198,9 +198,17 @@ def publish(run: LoadRun, facts_location: str | None, spec: TableSpec | None, lo
         run.mark(FACTS)
     if log_location is not None and path_exists(spark, run.path("log")):
         replace_table(spark, run.path("log"), log_location, LOAD_LOG)
+    set_aside(run)
     run.mark(DONE)
 
 
+def set_aside(run: LoadRun) -> None:
+    """Write the rows that a quarantining run refused; writing them again replaces them."""
+    if run.params.get("quarantine"):
+        bad = run.staged("candidates").where(F.col("reason").isNotNull()).select(*RAW, "reason")
+        bad.write.mode("overwrite").parquet(f"{run.params['quarantine']}/run_id={run.run_id}")
+
+
 def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | None = None) -> list[LoadRun]:
     """Complete every run that stopped after staging; return them, oldest first."""
     finished = []
@@ -223,6 +231,7 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
             run.mark(LOG)
         if p.get("state") and path_exists(spark, run.path("carry")):
             spark.read.parquet(run.path("carry")).write.mode("overwrite").parquet(p["state"])
+        set_aside(run)
         run.mark(DONE)
         finished.append(run)
     return finished

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.errors import BadStatus, MissingFile
+from feedload.errors import BadStatus, MissingFile, SchemaMismatch
 from feedload.functions.calendar import fill_template, months_between, parse_day, year_month
 from feedload.functions.conform import as_data_date, code_digits
 from feedload.spec import FEED_COLUMNS, SOURCE_MONTH
@@ -79,7 +79,7 @@ def files_to_read(
     rows = resolved.select("year_month", "url", "http_status", action_col).collect()
     failing = [r for r in rows if r[action_col] == "fail"]
     if failing:
-        listed = ", ".join(f"{r.year_month} ({r.http_status})" for r in failing[:12])
+        listed = ", ".join(f"{r.year_month} ({r.http_status})" for r in failing)
         if action_col == "append_action" and all(r.http_status == MISSING for r in failing):
             raise MissingFile(f"file not found for {listed}")
         raise BadStatus(f"cannot read monthly files: {listed}")
@@ -125,9 +125,9 @@ def conform_feed_columns(df: DataFrame) -> DataFrame:
     position, as the loaders insert them.
     """
     fields = [f for f in df.schema.fields if f.name != SOURCE_MONTH]
-    if len(fields) < len(FEED_COLUMNS):
-        raise MissingFile(f"feed file has too few columns: {[f.name for f in fields]}")
-    date_f, premise_f, item_f, price_f = fields[: len(FEED_COLUMNS)]
+    if len(fields) != len(FEED_COLUMNS):
+        raise SchemaMismatch(f"feed file needs {len(FEED_COLUMNS)} columns, got {[f.name for f in fields]}")
+    date_f, premise_f, item_f, price_f = fields
 
     def c(f: T.StructField):
         return F.col(f"`{f.name}`")
@@ -215,6 +215,9 @@ def _fetch_partition(
                                 break
                             sink.write(block)
                             size += len(block)
+                        declared = (getattr(resp, "headers", None) or {}).get("Content-Length")
+                    if declared is not None and int(declared) != size:
+                        raise OSError(f"got {size} of {declared} bytes")
                     filesystem.move(scratch, final)
                 except urllib.error.HTTPError as err:
                     code, error = int(err.code), str(err)
