@@ -6,10 +6,10 @@ table each) and returns a DataFrame.  The tables describe the situation at
 2027-01-02 00:00 UTC, so loaders run as of that moment: data dates through
 2026-12-31, load time 2027-01-02 00:00:00.
 
-Loading jobs never write to the given folder.  Each run copies the stored
-tables it starts from into a new working folder under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and loads there, so a run can be
-repeated and compared.  A load that the audit refuses writes nothing and its
+Loading jobs never write to the given folder.  Each run reads the stored facts
+where they are and writes its new rows and its log to a new working folder under
+the session's shared checkpoint folder (``spark.checkpoint.dir``), so a run can
+be repeated and compared.  A load that the audit refuses writes nothing and its
 job returns no rows.
 """
 
@@ -27,9 +27,8 @@ from feedload.operators.loadlog import LOG_COLUMNS
 from feedload.plans import pipelines, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
-from feedload.sources.tables import ensure_table, path_exists, read_table, table_schema
-from feedload.functions.calendar import year_month
-from feedload.spec import LOAD_LOG, MONTH_PARTITION, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
+from feedload.sources.tables import ensure_table, extend_table, path_exists, read_table, table_schema
+from feedload.spec import LOAD_LOG, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
 
 #: Where the feed publishes each month's file; ``%s`` is the ``yyyy-MM`` month.
 FEED_URL_TEMPLATE = "https://opendata.example.net/prices/price_%s.parquet"
@@ -56,21 +55,23 @@ LOG_DDL = "processed_date date, processed_at timestamp_ntz, file_url string, rec
 
 @dataclass
 class Tables:
-    """The four tables of a folder, as DataFrames."""
+    """The four tables of a folder, and where the stored facts are."""
 
     feed: DataFrame
     facts: DataFrame
     log: DataFrame
     manifest: DataFrame
+    facts_location: str
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """The feed, the stored facts, the load log and the manifest of a folder."""
 
-    def t(name: str) -> DataFrame:
-        return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    def location(name: str) -> str:
+        return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
-    return Tables(t("price_feed"), t("price_facts"), t("processing_log"), t("feed_manifest"))
+    names = ("price_feed", "price_facts", "processing_log", "feed_manifest")
+    return Tables(*(spark.read.parquet(location(n)) for n in names), location("price_facts"))
 
 
 class Workspace:
@@ -83,21 +84,9 @@ class Workspace:
         self.log = f"{self.root}/processing_log"
         self.quarantine = f"{self.root}/quarantine"
 
-    def seed_facts(self, facts: DataFrame, spec: TableSpec = PRICE) -> "Workspace":
-        """Copy stored facts into the working table's month layout.
-
-        Each task writes the months its input split holds; the stored table
-        is in date order, so that is a few months per task.  Only an input
-        with fewer splits than task slots is range-partitioned first.
-        """
-        out = facts.select(*spec.names)
-        slots = self.spark.sparkContext.defaultParallelism
-        if out.rdd.getNumPartitions() < slots:
-            # Too few input splits to keep the cluster busy: spread by date range,
-            # so each task still writes a contiguous run of months.
-            out = out.repartitionByRange(slots, spec.date_col)
-        out = out.withColumn(MONTH_PARTITION, year_month(spec.date_col))
-        out.sortWithinPartitions(MONTH_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(self.facts)
+    def extend_facts(self, stored: str) -> "Workspace":
+        """Start the working fact table from the stored one, which is read where it is."""
+        extend_table(self.spark, self.facts, stored, PRICE)
         return self
 
     def seed_log(self, log: DataFrame) -> "Workspace":
@@ -118,7 +107,7 @@ class Workspace:
 def seeded(spark: SparkSession, t: Tables, facts: bool = True, log: bool = True, label: str = "load") -> Workspace:
     ws = Workspace(spark, label)
     if facts:
-        ws.seed_facts(t.facts)
+        ws.extend_facts(t.facts_location)
     if log:
         ws.seed_log(t.log)
     return ws

@@ -110,7 +110,7 @@ def ensure_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the fact table and the log if absent: which were created and the rows each holds."""
     t = open_tables(spark, tables_dir)
     ws = Workspace(spark, "ensure")
-    ws.seed_facts(t.facts)
+    ws.extend_facts(t.facts_location)
     made_facts = ensure_table(spark, ws.facts, PRICE)
     made_log = ensure_table(spark, ws.log, LOAD_LOG)
     n_facts = read_table(spark, ws.facts, PRICE).count()
@@ -122,7 +122,7 @@ def ensure_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored facts of the catch-up's pending range, read with partition pruning."""
+    """The stored facts of the catch-up's pending range, read where they are with the dates pushed down."""
     t = open_tables(spark, tables_dir)
     ws = seeded(spark, t, log=False, label="scan")
     mark = high_water_mark(t.log, START)

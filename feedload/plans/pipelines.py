@@ -22,6 +22,7 @@ refused batch raises ``LoadRejected`` having written nothing.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,25 +143,26 @@ def classify(cand: DataFrame, keyed: bool) -> DataFrame:
     return cand.withColumn("reason", reason)
 
 
-def _reject_null_dates(run_kind: str, scan: DataFrame) -> None:
-    nulls = scan.where(F.col("date").isNull())
-    if has_rows(nulls):
-        raise LoadRejected(f"{run_kind}: a file row has a null date", nulls)
+def _stage_dates(run: LoadRun, scan: DataFrame) -> DataFrame:
+    """Stage the distinct dates of each file, from which later steps take bounds and null dates."""
+    return run.stage("file_dates", scan.select("date", SOURCE_MONTH).distinct())
 
 
-def _same_params(a: dict, b: dict) -> bool:
-    import json
+def _reject_null_dates(run: LoadRun, dates: DataFrame, scan: DataFrame) -> None:
+    if has_rows(dates.where(F.col("date").isNull())):
+        run.mark(REJECTED)
+        raise LoadRejected(f"{run.kind}: a file row has a null date", scan.where(F.col("date").isNull()))
 
-    return json.loads(json.dumps(a, default=str, sort_keys=True)) == json.loads(
-        json.dumps(b, default=str, sort_keys=True)
-    )
+
+def _as_json(params: dict) -> dict:
+    return json.loads(json.dumps(params, default=str))
 
 
 def _resume(spark: SparkSession, root: str, params: dict, on_step: StepHook | None) -> LoadRun | None:
-    """Finish stopped runs; return the one that had exactly these parameters, if any."""
+    """Finish stopped runs; return the one that was started with these parameters, if any."""
     match = None
     for run in finish_unfinished(spark, root, on_step):
-        if _same_params(run.params, params):
+        if _as_json(params).items() <= _as_json(run.params).items():
             match = run
     return match
 
@@ -252,8 +254,10 @@ def backfill(
             scan = scan.where(F.col("date") >= F.lit(lo))
         if hi is not None:
             scan = scan.where(F.col("date") <= F.lit(hi))
-    elif quarantine is None:
-        _reject_null_dates("backfill", scan)
+    run = LoadRun(spark, root, "backfill", params, on_step)
+    file_dates = _stage_dates(run, scan)
+    if lo is None and hi is None and quarantine is None:
+        _reject_null_dates(run, file_dates, scan)
 
     rows = with_key_text(distinct_rows(scan, RAW))
     if create and not path_exists(spark, facts):
@@ -267,11 +271,9 @@ def backfill(
         cand = earliest_file_rows(fresh).select(*RAW, "premise_key", "item_key", "key_rows")
     cand = classify(with_price_checks(cand), keyed)
 
-    run = LoadRun(spark, root, "backfill", params, on_step)
     staged = run.stage("candidates", cand)
     if quarantine is None:
         _audit(run, staged)
-    file_dates = run.stage("file_dates", scan.select("date", SOURCE_MONTH).distinct())
     clean = _clean(staged)
 
     if lo is None and hi is None:
@@ -328,9 +330,9 @@ def catch_up(
     root = runs_root_for(log, runs_root)
     ident = {"kind": "catch_up", "as_of": as_of, "now": now, "facts": facts, "log": log,
              "spec": spec_to_json(spec)}
-    for run in finish_unfinished(spark, root, on_step):
-        if _same_params({k: v for k, v in run.params.items() if k in ident}, ident):
-            return _result(run, spec, False, resumed=True)
+    done = _resume(spark, root, ident, on_step)
+    if done is not None:
+        return _result(done, spec, False, resumed=True)
     existing = read_log(spark, log)
     mark = high_water_mark(existing, default_start)
     params = {**ident, "mark": mark, "lo": mark, "hi": as_of}
@@ -391,7 +393,8 @@ def load_month(
 
     One row: ``year_month``, ``url``, ``records_loaded`` (rows inserted) and
     ``dates`` (distinct non-null dates of all the file's rows, new or not,
-    ascending).  A missing (404) file writes nothing and reports nulls.
+    ascending).  A missing (404) file writes nothing and reports nulls.  Stopped
+    runs are finished first; if one of them was this load, its count is returned.
     """
     url, status = _month_status(manifest, month)
     out_schema = "year_month string, url string, records_loaded int, dates array<date>"
@@ -399,23 +402,29 @@ def load_month(
         return spark.createDataFrame([(month, url, None, None)], out_schema)
     if status != FOUND:
         raise BadStatus(f"cannot read {month}: status {status}")
+    root = runs_root or f"{facts.rstrip('/')}_runs"
+    params = {"kind": "load_month", "month": month, "facts": facts, "spec": spec_to_json(spec)}
+    done = _resume(spark, root, params, on_step)
+    if done is not None:
+        return _month_report(done, month, url)
     scan = feed.where(F.col(SOURCE_MONTH) == month)
-    _reject_null_dates("load_month", scan)
-    bounds = scan.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    run = LoadRun(spark, root, "load_month", params, on_step)
+    dates = _stage_dates(run, scan)
+    _reject_null_dates(run, dates, scan)
+    bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    run.params = {**params, "lo": bounds.lo, "hi": bounds.hi}
     rows = with_key_text(distinct_rows(scan, RAW))
     stored = stored_keys(read_keys(spark, facts, spec, bounds.lo, bounds.hi), spec)
     cand = classify(with_price_checks(candidates(new_rows(rows, stored), spec.enforce_key)), spec.enforce_key)
-    root = runs_root or f"{facts.rstrip('/')}_runs"
-    params = {"kind": "load_month", "month": month, "facts": facts, "spec": spec_to_json(spec),
-              "lo": bounds.lo, "hi": bounds.hi}
-    run = LoadRun(spark, root, "load_month", params, on_step)
-    staged = run.stage("candidates", cand)
-    _audit(run, staged)
-    dates = run.stage("file_dates", scan.select("date").where(F.col("date").isNotNull()).distinct())
+    _audit(run, run.stage("candidates", cand))
     run.mark(STAGED)
     publish(run, facts, spec, None)
-    n = _clean(staged).count()
-    days = dates.agg(F.array_sort(F.collect_list("date")).alias("dates"))
+    return _month_report(run, month, url)
+
+
+def _month_report(run: LoadRun, month: str, url: str) -> DataFrame:
+    n = _clean(run.staged("candidates")).count()
+    days = run.staged("file_dates").agg(F.array_sort(F.collect_list("date")).alias("dates"))
     return days.select(
         F.lit(month).alias("year_month"),
         F.lit(url).alias("url"),
@@ -437,7 +446,7 @@ def load_day(
 ) -> DataFrame:
     """Load one day's rows from its own month's file idempotently; return the count.
 
-    Finishes stopped runs first.
+    Stopped runs are finished first; if one of them was this load, its count is returned.
 
     One row: ``processed_date``, ``file_url`` and ``records_loaded`` (0 when
     nothing was new or the file is missing).
@@ -451,12 +460,14 @@ def load_day(
     if status != FOUND:
         raise BadStatus(f"cannot read {month}: status {status}")
     root = runs_root or f"{facts.rstrip('/')}_runs"
-    finish_unfinished(spark, root, on_step)
+    params = {"kind": "load_day", "day": day, "facts": facts, "spec": spec_to_json(spec), "lo": day, "hi": day}
+    done = _resume(spark, root, params, on_step)
+    if done is not None:
+        return spark.createDataFrame([(day, url, _clean(done.staged("candidates")).count())], out_schema)
     scan = feed.where((F.col(SOURCE_MONTH) == month) & (F.col("date") == F.lit(day)))
     rows = with_key_text(distinct_rows(scan, RAW))
     stored = stored_keys(read_keys(spark, facts, spec, day, day), spec)
     cand = classify(with_price_checks(candidates(new_rows(rows, stored), spec.enforce_key, True)), spec.enforce_key)
-    params = {"kind": "load_day", "day": day, "facts": facts, "spec": spec_to_json(spec), "lo": day, "hi": day}
     run = LoadRun(spark, root, "load_day", params, on_step)
     staged = run.stage("candidates", cand)
     _audit(run, staged)
@@ -482,7 +493,8 @@ def append_file(
 ) -> LoadResult:
     """Append every row of one monthly file, repeats kept, with no log.
 
-    Not idempotent: running it twice appends everything twice.  The month's
+    Not idempotent: running it twice appends everything twice, but a call after a
+    stopped one finishes that append instead of repeating it.  The month's
     file must exist (status 200).  A keyed target refuses the append if any
     key occurs twice in the file, is stored already or has a null part;
     every target refuses a price too large to store.  Creates the table if
@@ -490,11 +502,14 @@ def append_file(
     """
     files = _resolved(spark, [month], manifest, "append_action")
     assert [ym for ym, _ in files] == [month]
+    root = runs_root or f"{target.rstrip('/')}_runs"
+    params = {"kind": "append_file", "month": month, "facts": target, "spec": spec_to_json(spec)}
+    done = _resume(spark, root, params, on_step)
+    if done is not None:
+        return _result(done, spec, False, resumed=True)
     scan = feed.where(F.col(SOURCE_MONTH) == month).select(*RAW)
     rows = with_price_checks(with_key_text(scan)).withColumn("key_rows", F.lit(1).cast("bigint"))
-    root = runs_root or f"{target.rstrip('/')}_runs"
-    run = LoadRun(spark, root, "append_file", {"kind": "append_file", "month": month, "facts": target,
-                                                "spec": spec_to_json(spec)}, on_step)
+    run = LoadRun(spark, root, "append_file", params, on_step)
     cand = rows.withColumn("reason", F.when(F.col("unstorable"), F.lit(BAD_PRICE)))
     staged = run.stage("candidates", cand)
     if spec.enforce_key:

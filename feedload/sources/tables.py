@@ -8,6 +8,8 @@ Tables are plain Parquet folders addressed by location (any Hadoop URI).
 * The load log is one small unpartitioned folder.
 * ``ensure_table`` stores the schema of a new, empty table in a ``_schema``
   sub-folder, which Spark's readers skip because its name starts with ``_``.
+* ``extend_table`` creates a table on top of another one: scans read both,
+  new rows go to the new table only.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from feedload.functions.calendar import parse_day, year_month
 from feedload.spec import MONTH_PARTITION, TableSpec
 
 _SCHEMA_DIR = "_schema"
+_BASE_DIR = "_base"
 
 
 def _missing_path(err: AnalysisException) -> bool:
@@ -92,6 +95,29 @@ def ensure_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return True
 
 
+def extend_table(spark: SparkSession, location: str, base: str, spec: TableSpec) -> None:
+    """Create a table at ``location`` that starts with the rows of the Parquet table at ``base``.
+
+    Nothing is copied: the new table keeps the address of ``base``, scans read
+    both places and writes go to ``location`` alone.
+    """
+    columns = spark.read.parquet(base).select(*spec.names).schema
+    spark.createDataFrame([], columns).coalesce(1).write.parquet(f"{location}/{_SCHEMA_DIR}")
+    spark.createDataFrame([(base,)], "location string").coalesce(1).write.parquet(f"{location}/{_BASE_DIR}")
+
+
+def _between(df: DataFrame, spec: TableSpec, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
+    """Rows of a date range, by month folder too where the table has them."""
+    months = MONTH_PARTITION in df.columns
+    if lo is not None:
+        df = df.where(F.col(spec.date_col) >= F.lit(lo))
+        df = df.where(F.col(MONTH_PARTITION) >= F.lit(lo.strftime("%Y-%m"))) if months else df
+    if hi is not None:
+        df = df.where(F.col(spec.date_col) <= F.lit(hi))
+        df = df.where(F.col(MONTH_PARTITION) <= F.lit(hi.strftime("%Y-%m"))) if months else df
+    return df.select(*spec.names)
+
+
 def _months_between(lo: dt.date, hi: dt.date) -> list[str]:
     out, y, m = [], lo.year, lo.month
     while (y, m) <= (hi.year, hi.month):
@@ -136,16 +162,11 @@ def read_table(
                 df = spark.createDataFrame([], _stored_schema(spec))
     else:
         df = reader.parquet(location)
-    date_col = F.col(spec.date_col)
-    if lo is not None:
-        df = df.where(date_col >= F.lit(lo))
-        if spec.partitioned:
-            df = df.where(F.col(MONTH_PARTITION) >= F.lit(lo.strftime("%Y-%m")))
-    if hi is not None:
-        df = df.where(date_col <= F.lit(hi))
-        if spec.partitioned:
-            df = df.where(F.col(MONTH_PARTITION) <= F.lit(hi.strftime("%Y-%m")))
-    return df.select(*spec.names)
+    rows = _between(df, spec, lo, hi)
+    if spec.partitioned and path_exists(spark, f"{location}/{_BASE_DIR}"):
+        base = spark.read.parquet(f"{location}/{_BASE_DIR}").first().location
+        rows = _between(spark.read.parquet(base), spec, lo, hi).unionByName(rows)
+    return rows
 
 
 def read_keys(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedload.operators.selection import RAW, checked_side, distinct_rows, new_rows, stored_keys, with_key_text
 from feedload.plans.jobs import Workspace, open_tables
-from feedload.sources.tables import read_keys
+from feedload.sources.tables import append_rows, read_keys
 from feedload.spec import PRICE
 
 
@@ -36,7 +36,8 @@ def test_catch_up_scan_pushes_date_range_and_files(spark, small_dir):
 
 def test_stored_key_scan_reads_only_pending_months_and_keys(spark, small_dir):
     t = open_tables(spark, small_dir)
-    ws = Workspace(spark).seed_facts(t.facts)
+    ws = Workspace(spark)
+    append_rows(t.facts, ws.facts, PRICE)
     keys = read_keys(spark, ws.facts, PRICE, dt.date(2026, 10, 15), dt.date(2026, 12, 31))
     scan = plan_text(keys)
     location = next(line for line in scan.splitlines() if line.startswith("Location:"))

@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 
-from feedload.plans import jobs
-from feedload.plans.publish import FACTS
+from feedload.plans import jobs, pipelines
+from feedload.plans.publish import FACTS, STAGED
+from feedload.spec import PRICE_KEYLESS
 from tests.helpers import assert_same_rows
 
 
 class Stop(Exception):
-    """Stands in for a crash right after the facts were appended."""
+    """Stands in for a crash right after a step was recorded."""
 
 
-def _stop(step):
-    if step == FACTS:
-        raise Stop()
+def stop_after(last):
+    def hook(step):
+        if step == last:
+            raise Stop()
 
+    return hook
 
+
+@pytest.mark.parametrize("step", [STAGED, FACTS])
 @pytest.mark.parametrize("run", [jobs.run_backfill, jobs.run_catch_up], ids=["backfill", "catch_up"])
-def test_restart_equals_one_run(spark, small_dir, run):
+def test_restart_equals_one_run(spark, small_dir, run, step):
     t = jobs.open_tables(spark, small_dir)
     stopped = jobs.seeded(spark, t)
     with pytest.raises(Stop):
-        run(spark, t, stopped, on_step=_stop)
+        run(spark, t, stopped, on_step=stop_after(step))
     before_log = stopped.read_log().collect()
     assert_same_rows(before_log, t.log.collect())
     run(spark, t, stopped)
@@ -35,6 +41,44 @@ def test_restart_equals_one_run(spark, small_dir, run):
     assert keys.where("count > 1").count() == 0
 
 
+def one_file(load, unit, **options):
+    def run(spark, t, ws, on_step=None):
+        done = load(spark, t.feed, t.manifest, ws.facts, unit, on_step=on_step, **options)
+        return done if isinstance(done, DataFrame) else done.inserted
+
+    return run
+
+
+@pytest.mark.parametrize("step", [STAGED, FACTS])
+@pytest.mark.parametrize(
+    "run",
+    [
+        one_file(pipelines.load_month, jobs.LOAD_MONTH),
+        one_file(pipelines.load_day, jobs.LOAD_DAY),
+        one_file(pipelines.append_file, jobs.APPEND_MONTH, spec=PRICE_KEYLESS),
+    ],
+    ids=["month", "day", "append"],
+)
+def test_stopped_file_load_is_finished_and_reported(spark, small_dir, run, step):
+    t = jobs.open_tables(spark, small_dir)
+    stopped, clean = jobs.seeded(spark, t, log=False), jobs.seeded(spark, t, log=False)
+    with pytest.raises(Stop):
+        run(spark, t, stopped, on_step=stop_after(step))
+    want = run(spark, t, clean).collect()
+    assert_same_rows(run(spark, t, stopped).collect(), want)
+    assert clean.read_facts().count() > t.facts.count()
+    assert_same_rows(stopped.read_facts().collect(), clean.read_facts().collect())
+
+
+def test_a_load_writes_only_its_new_rows(spark, small_dir):
+    t = jobs.open_tables(spark, small_dir)
+    ws = jobs.seeded(spark, t, log=False)
+    loaded = pipelines.load_day(spark, t.feed, t.manifest, ws.facts, jobs.LOAD_DAY).first().records_loaded
+    assert loaded > 0
+    assert spark.read.parquet(ws.facts).count() == loaded
+    assert ws.read_facts().count() == t.facts.count() + loaded
+
+
 def test_refused_run_writes_nothing(spark, small_dir):
     t = jobs.open_tables(spark, small_dir)
     ws = jobs.Workspace(spark)

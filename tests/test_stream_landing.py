@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedload.plans import jobs
+from feedload.sources.tables import append_rows
+from feedload.spec import PRICE
 from feedload.streaming.catch_up import stream_catch_up, streamed_rows
 from tests import brute
 from tests.helpers import assert_same_rows
@@ -88,7 +90,8 @@ def run(spark, scratch, setting, name, per_trigger, days_first=None, manifest=No
     feed = rows()
     days = sorted({r["landed_at"].date() for r in feed})
     ws = jobs.Workspace(spark, name)
-    ws.seed_facts(stored).seed_log(log)
+    append_rows(stored, ws.facts, PRICE)
+    ws.seed_log(log)
     landing = f"{scratch}/{name}-landing"
     checkpoint = f"{ws.root}/checkpoint"
     if days_first is not None:
