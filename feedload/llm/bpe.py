@@ -212,7 +212,7 @@ class Codec:
 
         def encoded(texts: pa.Array) -> pa.Array:
             encode = vocabulary(source.value).encode
-            rows = [np.array(encode(t or ""), np.int32) for t in texts.to_pylist()]
+            rows = [np.array(encode(t.as_py() or ""), np.int32) for t in texts]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 

@@ -26,6 +26,7 @@ passed over where the smallest of a component is taken.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from feedload.llm.graph import components
 from feedload.llm.store import chosen, stored
-from feedload.llm.words import SPACED, portions, splitmix, text_bytes, word_hashes
+from feedload.llm.words import SPACED, portions, slices, splitmix, text_bytes, word_hashes
 
 WORDS = 5
 BUNDLE_BYTES = 8 << 20  # of text whose shingles are packed together
@@ -81,11 +82,10 @@ def profiles(documents: DataFrame) -> DataFrame:
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column("text"))
-            for a, b in portions(texts, BUNDLE_BYTES):
-                for c in range(a, b, int(MANY)):
-                    d = min(b, c + int(MANY))
-                    yield _bundle(batch.slice(c, d - c), shingle_sets(texts[c:d]), ranges, names)
+            for part in slices(batch, BUNDLE_BYTES):
+                for at in range(0, part.num_rows, int(MANY)):
+                    rows = part.slice(at, int(MANY))
+                    yield _bundle(rows, shingle_sets(text_bytes(rows.column("text"))), ranges, names)
 
     def meet(table: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist() if h]
@@ -154,7 +154,7 @@ def candidate_sets(documents: DataFrame, found: DataFrame) -> DataFrame:
     rows = chosen(documents.select("doc_id", "text"), one)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             sets = shingle_sets(text_bytes(batch.column("text")))
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             flat = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)

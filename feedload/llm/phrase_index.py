@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedload.llm.store import chosen, stored
-from feedload.llm.words import ALPHANUMERIC, portions, text_bytes, word_hashes
+from feedload.llm.words import ALPHANUMERIC, slices, text_bytes, word_hashes
 
 BLOCK_BYTES = 4 << 20  # of text in a block, or one longer document
 ITEM_BYTES = 4 << 20  # of item text searched for at once
@@ -41,14 +41,13 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column("text"))
-            for a, b in portions(texts, BLOCK_BYTES):
-                hashes, begins = word_hashes(texts[a:b], ALPHANUMERIC)
+            for part in slices(batch, BLOCK_BYTES):
+                hashes, begins = word_hashes(text_bytes(part.column("text")), ALPHANUMERIC)
                 order = np.argsort(hashes, kind="stable")
                 terms, firsts = np.unique(hashes[order], return_index=True)
                 steps = np.diff(order.astype(np.uint32), prepend=np.uint32(0))
                 arrays = [
-                    pa.array([batch.column("key").slice(a, b - a).to_pylist()], pa.list_(batch.column("key").type)),
+                    pa.array([part.column("key").to_pylist()], pa.list_(part.column("key").type)),
                     *(pa.array([x.tobytes()], pa.binary()) for x in (begins.astype(np.int64), terms, firsts.astype(np.uint32), steps)),
                 ]
                 yield pa.RecordBatch.from_arrays(arrays, ["keys", "begins", "terms", "firsts", "steps"])
@@ -122,8 +121,8 @@ def search(index: DataFrame, items: DataFrame, key: str = "item_id", text: str =
 
         def matched(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in batch.to_pylist():
-                    yield _search_block(block, phrases.value, slop, batch.schema.field("keys").type.value_type)
+                for at in range(batch.num_rows):
+                    yield _search_block(batch.slice(at, 1).to_pylist()[0], phrases.value, slop, batch.schema.field("keys").type.value_type)
 
         one = index.mapInArrow(matched, f"block long, row int, key {kind}, n_words long, matches {MATCHES}")
         found = one if found is None else found.union(one)

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 20  # bytes hashed at once
 BASE = 0x9E3779B97F4A7C15 | 5  # odd, and 5 modulo 8, so its powers repeat as late as they can
@@ -90,11 +91,22 @@ def _piece_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def portions(texts: list[bytes], limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts of about ``limit`` bytes, one text at least."""
-    a, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > a and size + len(text) > limit:
+    return _ranges([len(t) for t in texts], limit)
+
+
+def slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch with about ``limit`` bytes of ``text``, so that only those become Python objects at once."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+    for a, b in _ranges(sizes, limit):
+        yield batch.slice(a, b - a)
+
+
+def _ranges(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    a, total = 0, 0
+    for i, size in enumerate(sizes):
+        if i > a and total + size > limit:
             yield a, i
-            a, size = i, 0
-        size += len(text)
-    if a < len(texts):
-        yield a, len(texts)
+            a, total = i, 0
+        total += size
+    if a < len(sizes):
+        yield a, len(sizes)
