@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedload.llm.store import stored
+from feedload.llm.store import SMALL, stored
 
 WINDOW = 5
 SPACE = " \t\n\x0b\f\r"
@@ -138,12 +138,20 @@ def certified_cutoffs(good: DataFrame, risk: float = 0.03, error: float = 0.05,
     return passed.groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
+def measured(documents: DataFrame, *keys: str | Column) -> DataFrame:
+    """``keys`` of every document, its ``stratum``, statistics ``s``, ``severity`` and whether it ``base_failed``."""
+    rows = documents.select(*keys, F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("s"))
+    return rows.select("*", severity(F.col("s")).alias("severity"), base_failed(F.col("s")).alias("base_failed"))
+
+
+def good_ids(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).filter("quality = 1").select("doc_id")
+
+
 def judged(documents: DataFrame, labels: DataFrame, risk: float = 0.03, error: float = 0.05) -> tuple[DataFrame, DataFrame]:
     """Statistics of every document, without texts, and the cutoffs that the labelled ones certify."""
-    rows = documents.select("doc_id", F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("s"))
-    rows = stored(rows.select("doc_id", "stratum", "s", severity(F.col("s")).alias("severity"), base_failed(F.col("s")).alias("base_failed")), "text-statistics")
-    good = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).filter("quality = 1").select("doc_id")
-    cutoffs = certified_cutoffs(rows.filter("not base_failed").join(good, "doc_id", "left_semi"), risk, error)
+    rows = stored(measured(documents, "doc_id"), "text-statistics")
+    cutoffs = certified_cutoffs(rows.filter("not base_failed").join(good_ids(labels), "doc_id", "left_semi"), risk, error)
     return rows, stored(cutoffs, "cutoffs")
 
 
@@ -155,8 +163,11 @@ def with_verdict(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, all columns as they were."""
-    _, cutoffs = judged(documents, labels)
-    whole = documents.select(F.struct("*").alias("document"), F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("s"))
-    scored = whole.select("document", "stratum", severity(F.col("s")).alias("severity"), base_failed(F.col("s")).alias("base_failed"))
-    return with_verdict(scored, cutoffs).filter("kept").select("document.*")
+    """The documents that the rules keep, all columns as they were.
+
+    Cutoffs need the labelled documents only, so those are picked before anything is counted.
+    """
+    good = stored(good_ids(labels), "good-ids")
+    labelled = documents.select("doc_id", "lang", "text").join(F.broadcast(good) if good.count() <= SMALL else good, "doc_id", "left_semi")
+    cutoffs = stored(certified_cutoffs(measured(labelled, "doc_id").filter("not base_failed")), "cutoffs")
+    return with_verdict(measured(documents, F.struct("*").alias("document")), cutoffs).filter("kept").select("document.*")
