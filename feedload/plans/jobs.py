@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload.errors import LoadRejected
+from feedload.functions.calendar import year_month
 from feedload.operators.audit import STORED
-from feedload.operators.loadlog import LOG_COLUMNS
-from feedload.plans import pipelines, reports
+from feedload.operators.loadlog import LOG_COLUMNS, high_water_mark
+from feedload.operators.loadlog import pending_days as pending_days_of
+from feedload.operators.selection import RAW
+from feedload.plans import pipelines, prices, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
 from feedload.sources.tables import ensure_table, extend_table, path_exists, read_table, table_schema
@@ -209,6 +212,16 @@ def pending_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pending_day_counts(spark, t.feed, t.facts, t.log, t.manifest, AS_OF, START)
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each price of a premise and item held, and the price before it."""
+    return prices.price_history(open_tables(spark, tables_dir).facts)
+
+
+def yearly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and month, prices against those of the same premises a year earlier."""
+    return prices.yearly_price_change(open_tables(spark, tables_dir).facts)
+
+
 # ------------------------------------------------------------------ bulk backfill
 
 
@@ -382,6 +395,26 @@ def catch_up_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.read_log()
 
 
+def catch_up_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pending day of one catch-up: whether its month's file was read, its distinct rows, and those inserted."""
+    t = open_tables(spark, tables_dir)
+    mark = high_water_mark(t.log, START)
+    r = run_catch_up(spark, t, seeded(spark, t))
+    if r is None:
+        return _empty(spark, "processed_date date, file_read boolean, candidate_rows bigint, rows_inserted bigint")
+    pending = t.feed.where(F.col("date").between(F.lit(mark), F.lit(AS_OF)) & (year_month("date") == F.col(SOURCE_MONTH)))
+    candidates = pending.select(*RAW).distinct().groupBy("date").agg(F.count(F.lit(1)).alias("candidates"))
+    inserted = r.inserted.groupBy("date").agg(F.count(F.lit(1)).alias("inserted"))
+    days = pending_days_of(spark, mark, AS_OF, t.manifest).withColumnRenamed("day", "date")
+    read = F.col("http_status") == feed_sources.FOUND
+    return days.join(candidates, "date", "left").join(inserted, "date", "left").select(
+        F.col("date").alias("processed_date"),
+        read.alias("file_read"),
+        F.when(read, F.coalesce("candidates", F.lit(0))).otherwise(0).cast("long").alias("candidate_rows"),
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("rows_inserted"),
+    )
+
+
 # ------------------------------------------------------------------ one file, one day, plain append
 
 
@@ -488,3 +521,20 @@ def stream_append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "append-stream")
     run_stream(spark, landed_feed(tables_dir), ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint")
     return appended_rows(spark, ws.facts)
+
+
+def stream_append_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed rows that the raw append diverted, as they came."""
+    from feedload.streaming.append_raw import stream_append_raw as run_stream
+    from feedload.streaming.catch_up import FEED_SCHEMA
+
+    ws = Workspace(spark, "append-stream")
+    run_stream(spark, landed_feed(tables_dir), ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{ws.root}/rejects")
+
+
+def add_key_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the table that the raw append fills into a keyed one; its rows, with the copies each had."""
+    appended = stream_append_raw(spark, tables_dir).select("date", "premise_code", "item_code", "price")
+    ws = Workspace(spark, "add-key")
+    return prices.add_key(appended, ws.facts, ws.quarantine, f"{ws.root}/key_counts")

@@ -230,3 +230,16 @@ CATCH_UP_LOG_SQL = _catch_up_log()
 CATCH_UP_RERUN_SQL = CATCH_UP_LOG_SQL
 #: The stopped-and-restarted catch-up ends exactly as one uninterrupted run.
 CATCH_UP_RESTART_SQL = CATCH_UP_LOG_SQL
+
+CATCH_UP_SUMMARY_SQL = f"""
+WITH inserted AS ({INCREMENTAL_CATCH_UP_SQL}),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series({_LOG_MARK}, DATE '2026-12-31', INTERVAL 1 DAY) t(d)),
+candidates AS (
+  SELECT date, COUNT(*) AS n FROM (SELECT DISTINCT date, premise_code, item_code, price FROM price_feed
+    WHERE source_month = strftime(date, '%Y-%m')) GROUP BY date)
+SELECT day AS processed_date, m.http_status = 200 AS file_read,
+  CASE WHEN m.http_status = 200 THEN COALESCE(c.n, 0) ELSE 0 END AS candidate_rows,
+  (SELECT COUNT(*) FROM inserted i WHERE i.date = day) AS rows_inserted
+FROM days LEFT JOIN feed_manifest m ON m.year_month = strftime(day, '%Y-%m') LEFT JOIN candidates c ON c.date = day
+WHERE EXISTS (SELECT 1 FROM inserted)
+"""

@@ -107,3 +107,9 @@ SELECT date, CAST(premise_code AS VARCHAR) AS premise_code, CAST(item_code AS VA
 FROM price_feed
 WHERE price IS NULL OR isnan(price) OR abs(round(price, 2)) < 100000000
 """
+
+#: What it has diverted by then.
+STREAM_APPEND_RAW_REJECTS_SQL = """
+SELECT date, premise_code, item_code, price, source_month, file_version, landed_at
+FROM price_feed WHERE NOT isnan(price) AND abs(round(price, 2)) >= 100000000
+"""
