@@ -26,7 +26,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
     "user": (r"""\b(?i:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 1, 3),
-    "key": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,60}[0-9])(?=[0-9a-z+/_-]{0,60}[A-Z])[A-Za-z0-9+/_-]{32,64}(?![A-Za-z0-9+/_-])", 0, 32),
+    "key": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}={0,2}", 0, 32),
     "endpoint": (r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b", 0, 7),
 }
 BASE = ("assign", "access", "hex")
