@@ -4,9 +4,9 @@ Some secrets show by themselves: values assigned to a password, secret, token or
 access key ids, long hexadecimal strings.  Others, such as user names, hosts or random
 strings, are harmless alone.  They are reported only where the parts of one credential
 stand together: an identifier, a secret and, for hosts and user names, an endpoint
-within ``SCOPE`` characters.  An interval join over the parts of a text finds
-them; it meets parts in stretches as long as the scope, so a text full of parts
-is compared only with what lies near.
+with gaps of at most ``SCOPE`` characters.  An interval join over the parts of a text
+finds them; it meets parts in all stretches, as long as the scope, that they cover, so
+a text full of parts is compared only with what lies near.
 
 All of it is DataFrame functions.  Positions are code points, ends exclusive.  A null
 text is empty; repeated rows each get their own result.
@@ -64,10 +64,12 @@ def linked_parts(parts: DataFrame) -> DataFrame:
     ranks = {kind: rank for rank, kind in enumerate(KINDS)}
     strong = F.col("rank") < len(BASE)
     role = F.coalesce(*[F.when(F.col("rank") == ranks[kind], F.lit(part)) for kind, part in PART.items()])
-    stretch = F.floor(F.col("start") / SCOPE)
-    weak = parts.filter(~strong).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-    near = parts.select("row", stretch.alias("stretch"), F.col("start").alias("from"), F.col("end").alias("to"), role.alias("role"), strong.alias("strong"))
-    met = weak.join(near, ["row", "stretch"]).filter(F.abs(F.col("start") - F.col("from")) <= SCOPE)
+    stretch = lambda place: F.floor(place / SCOPE)
+    weak = parts.filter(~strong).withColumn("stretch", F.explode(F.sequence(stretch(F.col("start")) - 1, stretch(F.col("end")) + 1)))
+    covered = F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end"))))
+    near = parts.select("row", covered.alias("stretch"), F.col("start").alias("from"), F.col("end").alias("to"), role.alias("role"), strong.alias("strong"))
+    gap = F.greatest(F.col("start"), F.col("from")) - F.least(F.col("end"), F.col("to"))
+    met = weak.join(near, ["row", "stretch"]).filter(gap <= SCOPE)
     inside = F.col("strong") & (F.col("from") < F.col("end")) & (F.col("start") < F.col("to"))
     apart = (F.col("from") >= F.col("end")) | (F.col("start") >= F.col("to"))
     met = met.groupBy("row", "rank", "start", "end").agg(F.collect_set(F.when(apart, F.col("role"))).alias("roles"), F.max(inside).alias("known"))
