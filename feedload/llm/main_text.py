@@ -5,8 +5,10 @@ as menus, sidebars, notices, forms, adverts or comments is left out.  The first
 decides each other block by its share of link text, its length and its share of stop
 words: many links mean boilerplate, a long block with common words is text.  In the
 second pass, blocks too short or too plain to tell follow their nearest decided
-neighbours.  Inside an ``article`` or ``main`` element they are text: only lists of
-links are left out there.
+neighbours.  Inside an ``article`` or ``main`` element they are text: only the links of
+lists made of links are left out there.
+
+No class, role or form around the page's articles leaves them out.
 
 A null page is empty; a page without main text gives an empty string.
 """
@@ -37,14 +39,16 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never main text.
 LEFT_OUT = frozenset("nav footer aside form menu dialog button select textarea option label svg canvas object video audio iframe".split())
-#: Words in a class, id or role that say the same.
+#: Whole names in a class or role, or the id of a ``div``, that say the same.
 SIGNS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies copyright disclaimer disqus footer menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promoted related replies reply search share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget""".split()
+    sponsored subscribe toolbar widget ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent
+    cookie-notice main-menu main-nav nav-menu newsletter-signup page-footer post-navigation related-articles related-links
+    related-posts share-buttons site-footer site-nav social-links social-share widget-area""".split()
 )
-COMMENT_SIGNS = frozenset("comment comments replies reply".split())
+COMMENT_SIGNS = frozenset("comment comments comment-list comments-area disqus replies reply".split())
 LISTS = frozenset("ul ol dl menu table".split())
 VOID = frozenset("hr br img input link meta".split())
 MARKUP = re.compile(
@@ -52,20 +56,25 @@ MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
 LONG = 70  # characters from which a block can be told by its words
 COMMON = 0.2  # share of stop words in running text
 LINKED = 0.5  # share of link text in a list of links
+LINKS = 0.8  # share of its items that are links
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
-    left_out: bool
-    in_article: bool
-    in_list: bool
+    parent: Element | None = None
+    left_out: bool = False
+    doubtful: bool = False  # left out unless it holds an article
+    article: Element | None = None  # the nearest one around, or itself
+    listed: Element | None = None  # the list or table that it belongs to
+    beside: bool = False  # in a doubtful part of its article
+    size: int = 0  # characters of an article's own text
 
 
 @dataclass
@@ -77,9 +86,9 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks that hold text, in order."""
-    top = Element("", False, False, False)
-    stack, found, block, in_link, at = [top], [], Block(top), False, 0
+    """The page's blocks that hold text and are not left out, in order."""
+    top = Element("")
+    elements, stack, found, block, in_link, at = [], [top], [], Block(top), False, 0
 
     def finish() -> None:
         nonlocal block
@@ -113,33 +122,74 @@ def blocks(page: str) -> list[Block]:
                     stack.pop()  # a paragraph ends where the next block begins
                 if tag not in VOID:
                     stack.append(_opened(tag, mark[4], stack[-1]))
+                    elements.append(stack[-1])
             finish()
     if at < len(page):
         add(page[at:])
     finish()
-    return found
+    _keep_articles(elements, found)
+    return [b for b in found if not b.element.left_out]
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
-    signs = {w for value in NAMING.findall(attributes) for w in WORD.findall("".join(value).lower())} if "=" in attributes else set()
-    if tag in ("html", "body", "main"):
-        out = False
-    elif tag == "article":
-        out = bool(signs & COMMENT_SIGNS)
-    else:
-        out = tag in LEFT_OUT or bool(signs & SIGNS) or (tag == "header" and not parent.in_article)
-    out = out or parent.left_out
-    return Element(tag, out, not out and (parent.in_article or tag in ("article", "main")), parent.in_list or tag in LISTS)
-
-
-def decide(block: Block) -> bool | None:
+    names = set()
+    if "=" in attributes:
+        for kind, *value in NAMING.findall(attributes):
+            if kind.lower() != "id" or tag == "div":  # other ids are mostly made from headings
+                names.update("".join(value).lower().replace("_", "-").split())
+    article = tag in ("article", "main")
+    out = tag in LEFT_OUT - {"form"} or (tag == "header" and not parent.article)
+    doubtful = False
+    if tag not in ("html", "body", "main"):
+        out = out or bool(names & COMMENT_SIGNS)
+        doubtful = not article and (tag == "form" or bool(names & SIGNS))
+    made = Element(tag, parent, out or parent.left_out, doubtful, parent.article, parent.listed, doubtful or (parent.beside and not article))
+    if article:
+        made.article, made.listed = made, None
+    elif tag in LISTS and not (parent.article and parent.listed):
+        made.listed = made
+    return made
+
+
+def _keep_articles(elements: list[Element], found: list[Block]) -> None:
+    """Leaves out doubtful elements, but none that holds an article of the page, as against a short teaser."""
+    articles = [e for e in elements if e.article is e and not e.left_out]
+    for block in found:
+        if block.element.article and not block.element.beside:
+            block.element.article.size += len(block.text)
+    longest = max((a.size for a in articles), default=0)
+    held = set()
+    for article in articles:
+        around = article.parent if 2 * article.size >= longest > 0 else None
+        while around and around not in held:
+            held.add(around)
+            around = around.parent
+    for element in elements:
+        element.left_out = element.left_out or (element.doubtful and element not in held) or element.parent.left_out
+
+
+def link_lists(found: list[Block]) -> set[Element]:
+    """Lists and tables made of links, each judged as a whole."""
+    sums: dict[Element, list[int]] = {}
+    for block in found:
+        if block.element.listed:
+            total = sums.setdefault(block.element.listed, [0, 0, 0, 0])
+            for i, n in enumerate((len(block.text), block.linked, 1, mostly_links(block))):
+                total[i] += n
+    return {e for e, (size, linked, items, links) in sums.items() if linked > LINKED * size and links >= LINKS * items}
+
+
+def mostly_links(block: Block) -> bool:
+    return block.linked > LINKED * len(block.text)
+
+
+def decide(block: Block, of_links: set[Element]) -> bool | None:
     """First pass: whether a block is main text, or None where it can't be told alone."""
     text, element = block.text, block.element
-    many_links = block.linked > LINKED * len(text)
-    if element.in_article:
-        return not (many_links and element.in_list)
-    if many_links:
-        return False
+    if element.article:
+        return not (mostly_links(block) and element.listed in of_links)
+    if mostly_links(block):
+        return None if element.listed and element.listed not in of_links else False
     words = WORD.findall(text.lower())
     common = sum(w in STOP_WORDS for w in words)
     return True if len(text) >= LONG and common >= COMMON * len(words) else None
@@ -147,10 +197,11 @@ def decide(block: Block) -> bool | None:
 
 def main_text(page: str) -> str:
     """The page's main text, blocks apart by an empty line."""
-    found = [b for b in blocks(page) if not b.element.left_out]
-    if any(b.element.in_article for b in found):
-        found = [b for b in found if b.element.in_article]
-    first = [decide(b) for b in found]
+    found = blocks(page)
+    if any(b.element.article for b in found):
+        found = [b for b in found if b.element.article]
+    of_links = link_lists(found)
+    first = [decide(b, of_links) for b in found]
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
     for i, (block, verdict) in enumerate(zip(found, first)):
