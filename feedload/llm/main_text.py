@@ -5,7 +5,8 @@ as menus, sidebars, notices, forms, adverts or comments is left out.  The first
 decides each other block by its share of link text, its length and its share of stop
 words: many links mean boilerplate, a long block with common words is text.  In the
 second pass, blocks too short or too plain to tell follow their nearest decided
-neighbours.  Inside an ``article`` or ``main`` element they are text: only the links of
+neighbours.  Where no block has enough common words, those that are not links are told
+by length alone, and if all are short, all of them are text.  Inside an ``article`` or ``main`` element they are text: only the links of
 lists made of links are left out there.
 
 No class, role or form around the page's articles leaves them out.
@@ -23,14 +24,26 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Common words of English, German, French and Spanish.
+#: Common words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish, Czech, Russian, Ukrainian,
+#: Swedish, Danish, Norwegian, Turkish, Romanian, Hungarian, Finnish, Indonesian and Vietnamese.
 STOP_WORDS = frozenset(
     """a an and are as at be been but by for from had has have he her his i in is it its not of on or she that the their
     they this to was we were which with you aber als auch auf aus bei das dass dem den der des die ein eine einem einen
     einer er es für hat ich im ist mit nicht oder sich sie sind und von war werden wie wir zu zum zur au aux avec ce ces
     dans de du elle en est et il la le les leur mais ne nous ou par pas plus pour qu que qui sa se ses son sont sur un une
     vous al como con del el ella ellos era esta este fue hay las lo los más no o para pero por se ser si sin sobre su sus
-    una uno y ya""".split()
+    una uno y ya anche che chi come da dei del della delle di gli ha i il in ma nel nella non per più questo sono ao as com
+    da das do dos e em foi isso mais mas na não nas nos os pela pelo quando são sem seu sua também tem um uma dat deze dit
+    een en het hij ik maar met naar niet om ook op te uit van voor ze zijn ale bo być była było był co czy dla do go ich
+    jak jest już ma na nad nie o od oraz po przez przy się są tak to tylko w we z za ze że aby bylo byl byla jako jeho jej
+    jejich jsem jsou které který k ne podle pro při s si tak u v však а без бы был была были было в вы для до его ее её
+    если же за и из или им их к как когда кто мы на не него но о об он она они от по при с со так то только у уже что
+    чтобы это я або але був була від він вона вони та є з й ми про ця це що як att av den det ett från för han har hon
+    i inte jag kan med men när och om på så till var vi är af at blev de der en er et fra havde hun ikke jeg og som til
+    være bir bu çok da daha de değil gibi için ile kadar ki ne o olan olarak sonra ve veya acest au care cu din este fi
+    la mai nu pe pentru sau și un az egy ez hogy is meg mint nem volt ei että hän ja jos joka kun mutta myös niin oli on
+    ovat se adalah akan dan dari dengan di ini itu juga ke oleh pada tidak untuk yang các có của cho được không là một
+    những này trong và với""".split()
 )
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -53,12 +66,16 @@ LISTS = frozenset("ul ol dl menu table".split())
 VOID = frozenset("hr br img input link meta".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^<>]*\Z""",
     re.S | re.I,
 )
 NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
+#: Scripts without words in the list above, and those of them that say much in few characters.
+UNLISTED = re.compile("[\u0370-\u03ff\u0530-\u1dff\u1f00-\u1fff\u2e80-\ufdff\U00020000-\U0003ffff]")
+DENSE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 LONG = 70  # characters from which a block can be told by its words
 COMMON = 0.2  # share of stop words in running text
 LINKED = 0.5  # share of link text in a list of links
@@ -190,9 +207,17 @@ def decide(block: Block, of_links: set[Element]) -> bool | None:
         return not (mostly_links(block) and element.listed in of_links)
     if mostly_links(block):
         return None if element.listed and element.listed not in of_links else False
+    if not is_long(text):
+        return None
+    if not text.isascii() and 2 * len(UNLISTED.findall(text)) > len(text):
+        return True
     words = WORD.findall(text.lower())
     common = sum(w in STOP_WORDS for w in words)
-    return True if len(text) >= LONG and common >= COMMON * len(words) else None
+    return True if common >= COMMON * len(words) else None
+
+
+def is_long(text: str) -> bool:
+    return len(text) >= LONG or (not text.isascii() and len(text) + 2 * len(DENSE.findall(text)) >= LONG)
 
 
 def main_text(page: str) -> str:
@@ -202,20 +227,28 @@ def main_text(page: str) -> str:
         found = [b for b in found if b.element.article]
     of_links = link_lists(found)
     first = [decide(b, of_links) for b in found]
+    if True not in first:
+        plain = [verdict is None and not mostly_links(b) for b, verdict in zip(found, first)]
+        some_long = any(p and is_long(b.text) for b, p in zip(found, plain))
+        first = [True if p and (is_long(b.text) or not some_long) else verdict for b, p, verdict in zip(found, plain, first)]
     before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
     for i, (block, verdict) in enumerate(zip(found, first)):
         if verdict is None:
             (left, left_at), (right, right_at) = before[i], after[i]
-            verdict = left if i - left_at < len(first) - 1 - right_at - i else right if i - left_at > len(first) - 1 - right_at - i else left or right
+            to_left, to_right = i - left_at, len(first) - 1 - right_at - i
+            if left is None or right is None or to_left == to_right:
+                verdict = left or right
+            else:
+                verdict = left if to_left < to_right else right
         if verdict:
             kept.append(block.text)
     return "\n\n".join(kept)
 
 
-def _nearest(verdicts: list[bool | None]) -> list[tuple[bool, int]]:
-    """For each block, the last decided verdict so far and where it stands; boilerplate lies before the first."""
-    last, out = (False, -1), []
+def _nearest(verdicts: list[bool | None]) -> list[tuple[bool | None, int]]:
+    """For each block, the last decided verdict so far and where it stands; None before the first."""
+    last, out = (None, -1), []
     for i, verdict in enumerate(verdicts):
         if verdict is not None:
             last = (verdict, i)
