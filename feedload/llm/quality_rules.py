@@ -38,33 +38,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words inside runs of five that occur twice or more, the first time included."""
 
-    def count(runs: Column) -> Column:
-        n = F.size(runs).cast("long")
-        # A run's hash and its place in one number: sorted, equal runs are neighbours.
-        coded = F.transform(runs, lambda run, i: F.pmod(run, _quotient(F.lit(1 << 62), n)) * n + i)
-
-        def places(order: Column) -> Column:
-            same = lambda x, y: F.coalesce(_quotient(x, n) == _quotient(y, n), F.lit(False))
-            twice = F.filter(order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1)))
-            return F.sort_array(F.transform(twice, lambda x: x % n))
-
-        def add(seen: Column, at: Column) -> Column:
-            return F.struct((at + WINDOW).alias("end"), (seen["total"] + at + WINDOW - F.greatest(at, seen["end"])).alias("total"))
-
-        start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("total"))
-        found = let(F.sort_array(coded), lambda order: F.aggregate(places(order), start, add, lambda seen: seen["total"]))
-        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), found).otherwise(F.lit(0).cast("long"))
-
     def runs(hashes: Column) -> Column:
         firsts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
         return F.transform(firsts, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW))))
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: let(runs(hashes), count))
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: let(runs(hashes), words_in_repeats))
+
+
+def words_in_repeats(runs: Column) -> Column:
+    """Words inside runs whose hash occurs twice or more; ``runs`` has the hash of the run that starts at each word."""
+    # Sorted by hash and then place, equal runs are neighbours.
+    placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.cast("long").alias("at")))
+
+    def places(order: Column) -> Column:
+        same = lambda x, y: F.coalesce(x["run"] == y["run"], F.lit(False))
+        twice = F.filter(order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1)))
+        return F.sort_array(F.transform(twice, lambda x: x["at"]))
 
+    def add(seen: Column, at: Column) -> Column:
+        return F.struct((at + WINDOW).alias("end"), (seen["total"] + at + WINDOW - F.greatest(at, seen["end"])).alias("total"))
 
-def _quotient(a: Column, b: Column) -> Column:
-    """Whole quotient of two numbers that are not negative."""
-    return F.call_function("div", a, b)
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("total"))
+    found = let(F.sort_array(placed), lambda order: F.aggregate(places(order), start, add, lambda seen: seen["total"]))
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), found).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(text: Column) -> Column:
