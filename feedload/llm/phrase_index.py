@@ -67,6 +67,7 @@ class Phrases:
             size = min(window, b - a)
             if size:
                 found.setdefault(int(size), []).extend((item, start) for start in range(a, b - size + 1))
+        self.longest = max(found, default=0)
         self.groups = []
         for size, windows in found.items():
             items, starts = np.array(windows).T
@@ -135,6 +136,11 @@ def _search_block(block: dict, phrases: Phrases, slop: int, kind: pa.DataType) -
     begins = np.frombuffer(block["begins"], np.int64)
     terms, firsts = np.frombuffer(block["terms"], np.uint64), np.frombuffer(block["firsts"], np.uint32).astype(np.int64)
     positions = np.cumsum(np.frombuffer(block["steps"], np.uint32), dtype=np.uint32).astype(np.int64)
+    sizes = np.diff(begins)
+    if slop:  # documents stand so far apart that no term is sought in a neighbour
+        gap = slop + phrases.longest
+        positions = positions + gap * (np.searchsorted(begins, positions, side="right") - 1)
+        begins = begins + gap * np.arange(len(begins))
     spans: dict[tuple[int, int, bool], list[tuple[int, int]]] = {}
     for item, lows, highs, exact in phrases.search(terms, firsts, positions, slop):
         rows = np.searchsorted(begins, lows, side="right") - 1
@@ -152,7 +158,7 @@ def _search_block(block: dict, phrases: Phrases, slop: int, kind: pa.DataType) -
         matches[row] += [{"item": phrases.names[item], "start": s, "end": e, "exact": whole} for s, e in merged]
     n = len(matches)
     match = pa.struct([("item", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())])
-    arrays = [pa.array([block["block"]] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(block["keys"], kind), pa.array(np.diff(begins)), pa.array(matches, pa.list_(match))]
+    arrays = [pa.array([block["block"]] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(block["keys"], kind), pa.array(sizes), pa.array(matches, pa.list_(match))]
     return pa.RecordBatch.from_arrays(arrays, ["block", "row", "key", "n_words", "matches"])
 
 
