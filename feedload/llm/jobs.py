@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import bpe, credentials, licenses, main_text, near_duplicates, phrase_index, quality_rules, sharding, toxicity
+from feedload.llm import bpe, credentials, infill, licenses, main_text, near_duplicates, nearest, phrase_index, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,17 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["rank"] == ranks[kind])).cast("long").alias(f"n_{kind}")
     plain = F.filter("spans", lambda s: s["rank"] < len(credentials.BASE))
     return found.select("doc_id", *map(count, credentials.BASE), F.sha2(credentials.written(plain), 256).alias("base_sha256"), credentials.written(F.col("spans")).alias("spans"))
+
+
+def rearrange_for_infill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form: where it is cut, and digests of the output and of the text rebuilt from it."""
+    documents = table(spark, folder, "documents").select("doc_id", infill.infilled(F.col("text"), infill.draws(F.col("doc_id"))).alias("made"))
+    rows = documents.select("doc_id", "made.*").withColumn("restored", infill.restored(F.col("output"), F.col("form")))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")
+    )
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
