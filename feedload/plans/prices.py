@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedload.functions.calendar import year_month
+from feedload.sources.tables import append_rows, ensure_table
+from feedload.spec import PRICE
 
 SERIES = ("premise_code", "item_code")
 STORED_KEY = ("date", *SERIES)
@@ -78,7 +80,8 @@ def add_key(rows: DataFrame, keyed: str, aside: str, summary: str) -> DataFrame:
     Nothing says which of several prices came first, so every row of a key with two
     prices, a missing one included, goes to ``aside`` with reason ``conflict``, and
     rows with a null in their key with ``null_key``.  The counts for each key are
-    kept in ``summary``; ``rows`` stay as they are.
+    kept in ``summary``; ``rows`` stay as they are.  The loaders can extend the
+    keyed table at once.
     """
     spark = rows.sparkSession
     nameless = F.lit(False)
@@ -95,7 +98,8 @@ def add_key(rows: DataFrame, keyed: str, aside: str, summary: str) -> DataFrame:
     reasons = rows.where(nameless).withColumn("reason", F.lit("null_key")).unionByName(refused.withColumn("reason", F.lit("conflict")))
     reasons.write.parquet(aside)
     unique = counts.where(~F.col("conflict")).select(*STORED_KEY, "price", "copies")
-    unique.drop("copies").write.parquet(keyed)
+    ensure_table(spark, keyed, PRICE)
+    append_rows(unique, keyed, PRICE, load="keyed")
     return unique
 
 

@@ -10,9 +10,9 @@ A load never writes its target from a lazy plan over that target.  It
 
 Each step is recorded in a small journal table (``<runs_root>/_journal``).
 A run that stopped after staging is finished by the next run on the same
-``runs_root``: rows are appended only if the journal does not say they were
-(for keyed tables only keys still missing are appended, so even a crash in
-the middle of the append cannot duplicate a key) and the staged log is
+``runs_root``: rows are appended only if the journal does not say they were,
+and a run's rows always replace what the same run had written, so even a stop
+in the middle of the append repeats none, key or not.  The staged log is
 published with the counts of the stopped run.  No commit spans the two
 tables; facts always go first, so the log never claims rows that are not
 stored.  One writer per target is assumed.
@@ -34,7 +34,7 @@ from feedload.operators.selection import KEY, RAW, stored_keys
 from feedload.sources.tables import append_rows, path_exists, read_keys, replace_table
 from feedload.spec import LOAD_LOG, SOURCE_MONTH, TableSpec
 
-STAGED, FACTS, LOG, DONE, REJECTED = "staged", "facts", "log", "done", "rejected"
+STAGED, FACTS, LOG, DONE, REJECTED, FAILED = "staged", "facts", "log", "done", "rejected", "failed"
 
 _JOURNAL_SCHEMA = T.StructType(
     [
@@ -194,7 +194,7 @@ def publish(run: LoadRun, facts_location: str | None, spec: TableSpec | None, lo
     """Append the staged delta, then replace the log from its staged copy."""
     spark = run.spark
     if facts_location is not None and spec is not None:
-        append_rows(stored_form(insertable(run.staged("candidates")), spec), facts_location, spec)
+        append_rows(stored_form(insertable(run.staged("candidates")), spec), facts_location, spec, run.run_id)
         run.mark(FACTS)
     if log_location is not None and path_exists(spark, run.path("log")):
         replace_table(spark, run.path("log"), log_location, LOAD_LOG)
@@ -221,9 +221,9 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
             delta = insertable(run.staged("candidates"))
             if spec.enforce_key:
                 lo, hi = p.get("lo"), p.get("hi")
-                stored = stored_keys(read_keys(spark, facts_location, spec, lo, hi), spec)
+                stored = stored_keys(read_keys(spark, facts_location, spec, lo, hi, but=run.run_id), spec)
                 delta = delta.join(stored, list(KEY), "left_anti")
-            append_rows(stored_form(delta, spec), facts_location, spec)
+            append_rows(stored_form(delta, spec), facts_location, spec, run.run_id)
             run.mark(FACTS)
         log_location = p.get("log")
         if log_location and LOG not in rec["steps"] and path_exists(spark, run.path("log")):
@@ -232,6 +232,8 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
         if p.get("state") and path_exists(spark, run.path("carry")):
             spark.read.parquet(run.path("carry")).write.mode("overwrite").parquet(p["state"])
         set_aside(run)
+        if p.get("refused"):
+            run.mark(FAILED)
         run.mark(DONE)
         finished.append(run)
     return finished

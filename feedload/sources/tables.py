@@ -5,6 +5,9 @@ Tables are plain Parquet folders addressed by location (any Hadoop URI).
 * A fact table is partitioned by ``data_month`` (``yyyy-MM`` of its date
   column).  Readers never see that column; callers that know the date range
   they need pass it, and the scan then prunes partitions and row groups.
+* Below its month, each load writes to a folder named after it.  A load that is
+  written again replaces its own rows there and no others, so an append that
+  stopped halfway is simply repeated, with or without a key.
 * The load log is one small unpartitioned folder.
 * ``ensure_table`` stores the schema of a new, empty table in a ``_schema``
   sub-folder, which Spark's readers skip because its name starts with ``_``.
@@ -15,6 +18,7 @@ Tables are plain Parquet folders addressed by location (any Hadoop URI).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload.functions.calendar import parse_day, year_month
-from feedload.spec import MONTH_PARTITION, TableSpec
+from feedload.spec import LOAD_PARTITION, MONTH_PARTITION, TableSpec
 
 _SCHEMA_DIR = "_schema"
 _BASE_DIR = "_base"
@@ -66,14 +70,14 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 def _stored_schema(spec: TableSpec) -> T.StructType:
     if not spec.partitioned:
         return spec.schema
-    return T.StructType(spec.schema.fields + [T.StructField(MONTH_PARTITION, T.StringType())])
+    return T.StructType(spec.schema.fields + [T.StructField(c, T.StringType()) for c in (MONTH_PARTITION, LOAD_PARTITION)])
 
 
 def table_schema(spark: SparkSession, location: str, spec: TableSpec) -> T.StructType:
     """Schema of the table as stored: from its data files, else from its ``_schema``."""
     try:
         schema = spark.read.parquet(location).schema
-        return T.StructType([f for f in schema.fields if f.name != MONTH_PARTITION])
+        return T.StructType([f for f in schema.fields if f.name not in (MONTH_PARTITION, LOAD_PARTITION)])
     except AnalysisException as err:
         if _missing_path(err):
             raise
@@ -137,8 +141,9 @@ def read_table(
     spec: TableSpec,
     lo: dt.date | str | None = None,
     hi: dt.date | str | None = None,
+    but: str | None = None,
 ) -> DataFrame:
-    """Scan a stored table, optionally only data dates ``lo`` through ``hi``.
+    """Scan a stored table, optionally only data dates ``lo`` through ``hi`` or without the load ``but``.
 
     With both bounds on a fact table, only the month folders of the range are
     listed (a catch-up touches a few months of a table holding years), and
@@ -162,6 +167,8 @@ def read_table(
                 df = spark.createDataFrame([], _stored_schema(spec))
     else:
         df = reader.parquet(location)
+    if but is not None and spec.partitioned:
+        df = df.where(F.col(LOAD_PARTITION) != but)
     rows = _between(df, spec, lo, hi)
     if spec.partitioned and path_exists(spark, f"{location}/{_BASE_DIR}"):
         base = spark.read.parquet(f"{location}/{_BASE_DIR}").first().location
@@ -175,37 +182,37 @@ def read_keys(
     spec: TableSpec,
     lo: dt.date | str | None = None,
     hi: dt.date | str | None = None,
+    but: str | None = None,
 ) -> DataFrame:
     """Only the key columns of a stored table, pruned to a date range."""
-    return read_table(spark, location, spec, lo, hi).select(*spec.key)
+    return read_table(spark, location, spec, lo, hi, but).select(*spec.key)
 
 
-def append_rows(df: DataFrame, location: str, spec: TableSpec) -> None:
-    """Append rows, already in stored form, to a table.
+def write_load(df: DataFrame, location: str, date_col: str, load: str) -> None:
+    """Write a load's rows to its folders below their months, in place of what it wrote there before.
 
-    Fact tables are written per month; ``rebalance`` lets adaptive execution
-    cut a large month into files of the advisory size and merge tiny ones.
+    ``rebalance`` lets adaptive execution cut a large month into files of the
+    advisory size and merge tiny ones.
     """
+    out = df.withColumns({MONTH_PARTITION: year_month(date_col), LOAD_PARTITION: F.lit(load)}).hint("rebalance", MONTH_PARTITION)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH_PARTITION, LOAD_PARTITION).parquet(location)
+
+
+def append_rows(df: DataFrame, location: str, spec: TableSpec, load: str | None = None) -> None:
+    """Append rows, already in stored form, to a table, as the load of that name or a new one."""
     out = df.select(*spec.names)
     if spec.partitioned:
-        out = out.withColumn(MONTH_PARTITION, year_month(spec.date_col)).hint(
-            "rebalance", MONTH_PARTITION
-        )
-        out.write.mode("append").partitionBy(MONTH_PARTITION).parquet(location)
+        write_load(out, location, spec.date_col, load or uuid.uuid4().hex)
     else:
         out.write.mode("append").parquet(location)
 
 
 def replace_table(spark: SparkSession, staged_location: str, location: str, spec: TableSpec) -> None:
-    """Overwrite a table with the rows staged at ``staged_location``.
+    """Overwrite a small, unpartitioned table with the rows staged at ``staged_location``.
 
     The plan reads only the staged copy, never the table it overwrites, so
     a failure part-way can be repaired by running this again.
     """
     staged = spark.read.schema(spec.schema).parquet(staged_location)
-    out = staged.select(*spec.names)
-    if spec.partitioned:
-        out = out.withColumn(MONTH_PARTITION, year_month(spec.date_col))
-        out.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(location)
-    else:
-        out.coalesce(1).write.mode("overwrite").parquet(location)
+    staged.select(*spec.names).coalesce(1).write.mode("overwrite").parquet(location)

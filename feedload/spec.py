@@ -7,8 +7,8 @@ A load always writes into one of two kinds of table:
 * a **load log** holding one mutable row per data date.
 
 Both are plain Parquet folders.  Fact tables are partitioned by a month
-column derived from the date column, which ``sources.tables`` hides from
-readers.
+column derived from the date column and by load, which ``sources.tables``
+hides from readers.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 #: Hidden partition column of fact tables: ``yyyy-MM`` of the date column.
 MONTH_PARTITION = "data_month"
+#: Hidden partition column below it: the name of the load that wrote the rows.
+LOAD_PARTITION = "data_load"
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,23 @@
 
 The landing folder is read as a stream.  Rows whose price can be stored are
 conformed and appended to the target; the others go, unchanged, to a
-rejects table.  Each micro-batch is written beside the checkpoint and its files
-are then moved into place, so a batch that is replayed after a stop adds nothing
-twice, and the target stays a plain Parquet table that other writers may
-append to.  There is no deduplication and no key test:
-a row repeated in a file is appended as often as it occurs.
+rejects table.  Each micro-batch is a load of its own in both tables, so a batch
+that is replayed after a stop replaces its own rows and adds nothing twice, and
+other writers may append to the same tables.  There is no deduplication and no
+key test: a row repeated in a file is appended as often as it occurs.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.functions.calendar import year_month
 from feedload.functions.conform import cents, code_digits, price_unstorable
-from feedload.sources.tables import path_exists
-from feedload.spec import MONTH_PARTITION, SOURCE_MONTH
+from feedload.sources.tables import write_load
+from feedload.spec import LOAD_PARTITION, SOURCE_MONTH
 from feedload.streaming.catch_up import FEED_SCHEMA
 
 RAW_TARGET_COLUMNS = ("date", "premise_code", "item_code", "price", SOURCE_MONTH, "landed_at")
@@ -59,41 +59,18 @@ def stream_append_raw(
     bad = price_unstorable(F.col("price"), schema["price"].dataType)
     ck = checkpoint.rstrip("/")
 
+    stream = hashlib.md5(ck.encode()).hexdigest()
+
     def append(rows: DataFrame, batch: int) -> None:
+        load = f"{stream}-{batch}"
         rows = rows.persist()
-        good = conform_landed(rows.where(~bad)).withColumn(MONTH_PARTITION, year_month("date"))
-        _append_once(good, f"{ck}/batches/{batch}/appended", target, [MONTH_PARTITION])
-        _append_once(rows.where(bad), f"{ck}/batches/{batch}/rejected", rejects, [])
+        write_load(conform_landed(rows.where(~bad)), target, "date", load)
+        rows.where(bad).write.mode("overwrite").parquet(f"{rejects}/{LOAD_PARTITION}={load}")
         rows.unpersist()
 
     src.writeStream.foreachBatch(append).option("checkpointLocation", f"{ck}/stream").trigger(availableNow=True).start().awaitTermination()
 
 
-def _append_once(rows: DataFrame, stage: str, target: str, partitions: list[str]) -> None:
-    """Write ``rows`` to ``stage``, then move the files into ``target``.
-
-    A replayed batch finds its stage complete and moves only what is still there.
-    """
-    spark = rows.sparkSession
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        rows.write.mode("overwrite").partitionBy(*partitions).parquet(stage)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    root = path(stage)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = files.makeQualified(root).toString()
-    files.mkdirs(path(target))
-    found = files.listFiles(root, True)
-    staged = []
-    while found.hasNext():
-        staged.append(found.next().getPath())
-    for file in staged:
-        if file.getName().startswith("part-"):
-            goal = path(f"{target}{file.toString()[len(base):]}")
-            files.mkdirs(goal.getParent())
-            if not files.rename(file, goal):
-                raise OSError(f"cannot move {file} to {goal}")
-
-
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
     """The target's rows, whoever appended them."""
     return spark.read.schema(RAW_TARGET_SCHEMA).parquet(target).select(*RAW_TARGET_COLUMNS)

@@ -43,10 +43,12 @@ from feedload.plans.pipelines import classify, read_log, runs_root_for
 from feedload.plans.publish import (
     DONE,
     FACTS,
+    FAILED,
     LOG,
     STAGED,
     LoadRun,
     StepHook,
+    finish_unfinished,
     journal_path,
     spec_to_json,
     stored_form,
@@ -54,8 +56,6 @@ from feedload.plans.publish import (
 from feedload.sources.tables import append_rows, path_exists, read_keys, replace_table
 from feedload.spec import DEFAULT_START, LOAD_LOG, PRICE, SOURCE_MONTH, TableSpec
 
-FAILED = "failed"
-
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -212,10 +212,11 @@ def catch_up_batch(
         raise LoadRejected(f"micro-batch {epoch_key} was refused before")
     if DONE in steps:
         return None
-    from feedload.plans.publish import finish_unfinished
-
     finish_unfinished(spark, root, on_step)
-    if DONE in _epoch_state(spark, root, epoch_key):
+    steps = _epoch_state(spark, root, epoch_key)
+    if FAILED in steps:
+        raise LoadRejected(f"micro-batch {epoch_key} was refused; its run was stopped and is finished now")
+    if DONE in steps:
         return None
 
     now = run_time(now)
@@ -249,9 +250,10 @@ def catch_up_batch(
     cut = refused if refused is not None else days[-1] + dt.timedelta(days=1)
     carry_from = days[-1] if refused is None else refused - dt.timedelta(days=1)
     run.stage("carry", landed.where(F.col("date") > F.lit(carry_from)))
+    run.params["refused"] = refused  # a run finished after a stop must fail its micro-batch, too
     run.mark(STAGED)
 
-    append_rows(stored_form(staged, spec), facts, spec)
+    append_rows(stored_form(staged, spec), facts, spec, run.run_id)
     run.mark(FACTS)
     replace_table(spark, run.path("log"), log, LOAD_LOG)
     run.mark(LOG)

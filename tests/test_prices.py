@@ -6,8 +6,11 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from feedload.plans import jobs, loader_sql, prices
+from feedload.plans import jobs, loader_sql, pipelines, prices
+from feedload.sources.tables import read_table
+from feedload.spec import PRICE
 from feedload.streaming import append_raw
 from feedload.streaming.catch_up import FEED_SCHEMA
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -48,8 +51,20 @@ def test_rows_set_aside_and_kept_add_up(spark, scratch):
     rows = [("2024-01-01", "1", "1", 1.0), ("2024-01-01", "1", "1", 1.0), ("2024-01-01", "1", "2", 1.0), ("2024-01-01", "1", "2", None),
             ("2024-01-01", "1", "3", None), ("2024-01-01", None, "3", 2.0), ("2024-01-01", None, "3", 2.0)]
     table = spark.createDataFrame(rows, "date string, premise_code string, item_code string, price double")
+    table = table.withColumns({"date": F.to_date("date"), "price": F.col("price").cast("decimal(10,2)")})
     kept = prices.add_key(table, f"{scratch}/keyed", f"{scratch}/aside", f"{scratch}/counts").collect()
     assert sorted((r.item_code, r.price, r.copies) for r in kept) == [("1", 1.0, 2), ("3", None, 1)]
     aside = spark.read.parquet(f"{scratch}/aside").groupBy("reason").count().collect()
     assert {r.reason: r["count"] for r in aside} == {"conflict": 2, "null_key": 2}
-    assert spark.read.parquet(f"{scratch}/keyed").columns == ["date", "premise_code", "item_code", "price"]
+    assert sorted(r.item_code for r in read_table(spark, f"{scratch}/keyed", PRICE).collect()) == ["1", "3"]
+
+
+def test_loaders_extend_the_keyed_table(spark, scratch):
+    day = dt.date(2024, 1, 5)
+    feed = spark.createDataFrame([(day, 1, n, 1.5, "2024-01") for n in range(4)], "date date, premise_code long, item_code long, price double, source_month string")
+    manifest = spark.createDataFrame([("2024-01", "u", 200)], "year_month string, url string, http_status int")
+    stored = feed.where("item_code < 3").selectExpr("date", "string(premise_code) premise_code", "string(item_code) item_code", "cast(price as decimal(10, 2)) price")
+    prices.add_key(stored.unionByName(stored), f"{scratch}/keyed", f"{scratch}/aside", f"{scratch}/counts")
+    loaded = [pipelines.load_day(spark, feed, manifest, f"{scratch}/keyed", day).first().records_loaded for _ in range(2)]
+    assert loaded == [1, 0]
+    assert read_table(spark, f"{scratch}/keyed", PRICE).count() == 4

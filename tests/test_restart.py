@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from feedload.plans import jobs, pipelines
-from feedload.plans.publish import FACTS, STAGED
-from feedload.spec import PRICE_KEYLESS
+from feedload.plans.publish import FACTS, STAGED, unfinished_runs
+from feedload.sources.tables import append_rows
+from feedload.spec import PRICE, PRICE_KEYLESS
 from tests.helpers import assert_same_rows
 
 
@@ -70,6 +71,21 @@ def test_stopped_file_load_is_finished_and_reported(spark, small_dir, run, step)
     assert_same_rows(stopped.read_facts().collect(), clean.read_facts().collect())
 
 
+@pytest.mark.parametrize("spec", [PRICE, PRICE_KEYLESS], ids=["keyed", "keyless"])
+def test_an_append_stopped_halfway_repeats_no_row(spark, small_dir, spec):
+    t = jobs.open_tables(spark, small_dir)
+    stopped, clean = jobs.Workspace(spark), jobs.Workspace(spark)
+    append = lambda ws, **hook: pipelines.append_file(spark, t.feed, t.manifest, ws.facts, "2022-03", spec=PRICE_KEYLESS, **hook)
+    with pytest.raises(Stop):
+        append(stopped, on_step=stop_after(STAGED))
+    # What a stop in the middle of the write can leave behind: some of the run's rows.
+    run = unfinished_runs(spark, f"{stopped.facts}_runs")[0]
+    some = append(clean).inserted.limit(20)
+    append_rows(some, stopped.facts, spec, load=run["run_id"])
+    append(stopped)
+    assert_same_rows(stopped.read_facts().collect(), clean.read_facts().collect())
+
+
 def test_a_load_writes_only_its_new_rows(spark, small_dir):
     t = jobs.open_tables(spark, small_dir)
     ws = jobs.seeded(spark, t, log=False)

@@ -136,3 +136,24 @@ def test_month_of_unknown_status_stops_the_stream(spark, scratch, setting):
     )
     got, _ = run(spark, scratch, setting, "status", None, manifest=manifest)
     assert_same_rows(got, expected(rows(), april=500))
+
+
+@pytest.mark.parametrize("step", ["staged", "facts", "log", "failed"])
+def test_a_refused_batch_stays_refused_after_a_stop(spark, scratch, setting, step):
+    stored, log, _ = setting
+    manifest = spark.createDataFrame([("2025-03", "u3", 200), ("2025-04", "u4", 500)], "year_month string, url string, http_status int")
+    ws = jobs.Workspace(spark, "refused")
+    append_rows(stored, ws.facts, PRICE)
+    ws.seed_log(log)
+    write_landing(f"{scratch}/landing", rows(), sorted({r["landed_at"].date() for r in rows()}))
+
+    def stop(done: str) -> None:
+        if done == step:
+            raise RuntimeError("stopped")
+
+    for hook, reason in ((stop, "stopped"), (None, "was refused"), (None, "was refused")):
+        with pytest.raises(Exception, match=reason):
+            stream_catch_up(spark, f"{scratch}/landing", manifest, ws.facts, ws.log, f"{ws.root}/checkpoint", on_step=hook)
+    want = expected(rows(), april=500)
+    assert_same_rows(streamed_rows(spark, f"{ws.log}_runs").collect(), want)
+    assert ws.read_facts().count() == len(want) + 1
