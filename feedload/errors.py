@@ -21,6 +21,10 @@ class BadStatus(LoadError):
     """Fetching a month's file returned a status that is neither found nor missing."""
 
 
+class IncompleteFile(LoadError):
+    """A fetched file is not as long as what its URL returned."""
+
+
 class LoadRejected(LoadError):
     """The audit found rows that the target cannot store.
 

@@ -27,10 +27,10 @@ from feedload.operators.audit import STORED
 from feedload.operators.loadlog import LOG_COLUMNS, high_water_mark
 from feedload.operators.loadlog import pending_days as pending_days_of
 from feedload.operators.selection import RAW
-from feedload.plans import pipelines, prices, reports
+from feedload.plans import corrections, pipelines, prices, reports
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
-from feedload.sources.tables import ensure_table, extend_table, path_exists, read_table, table_schema
+from feedload.sources.tables import append_rows, ensure_table, extend_table, path_exists, read_table, table_schema
 from feedload.spec import LOAD_LOG, PRICE, PRICE_KEYLESS, SOURCE_MONTH, TableSpec
 
 #: Where the feed publishes each month's file; ``%s`` is the ``yyyy-MM`` month.
@@ -482,6 +482,15 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the prices that the publisher changed later in a copy of the fact table; what changed."""
+    t = open_tables(spark, tables_dir)
+    ws = Workspace(spark, "corrections")
+    ensure_table(spark, ws.facts, PRICE)
+    append_rows(t.facts, ws.facts, PRICE)
+    return corrections.apply_corrections(spark, t.feed, ws.facts)
+
+
 # ------------------------------------------------------------------ streams
 
 

@@ -206,6 +206,7 @@ def backfill(
     quarantine: str | None = None,
     create: bool = False,
     runs_root: str | None = None,
+    run_id: str = "",
     on_step: StepHook | None = None,
 ) -> LoadResult:
     """Idempotent backfill of every monthly file from ``start`` through ``as_of``.
@@ -254,7 +255,7 @@ def backfill(
             scan = scan.where(F.col("date") >= F.lit(lo))
         if hi is not None:
             scan = scan.where(F.col("date") <= F.lit(hi))
-    run = LoadRun(spark, root, "backfill", params, on_step)
+    run = LoadRun(spark, root, "backfill", params, on_step, run_id)
     file_dates = _stage_dates(run, scan)
     if lo is None and hi is None and quarantine is None:
         _reject_null_dates(run, file_dates, scan)

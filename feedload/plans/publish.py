@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload.operators.selection import KEY, RAW, stored_keys
-from feedload.sources.tables import append_rows, path_exists, read_keys, replace_table
+from feedload.sources.tables import append_rows, path_exists, read_keys, replace_parts, replace_table
 from feedload.spec import LOAD_LOG, SOURCE_MONTH, TableSpec
 
 STAGED, FACTS, LOG, DONE, REJECTED, FAILED = "staged", "facts", "log", "done", "rejected", "failed"
@@ -202,6 +202,14 @@ def publish(run: LoadRun, facts_location: str | None, spec: TableSpec | None, lo
     run.mark(DONE)
 
 
+def publish_parts(run: LoadRun, facts_location: str) -> None:
+    """Replace the parts of a fact table whose new form is staged; doing it again changes nothing."""
+    rows = run.staged("parts")
+    replace_parts(rows, facts_location)
+    run.mark(FACTS)
+    run.mark(DONE)
+
+
 def set_aside(run: LoadRun) -> None:
     """Write the rows that a quarantining run refused; writing them again replaces them."""
     if run.params.get("quarantine"):
@@ -216,6 +224,10 @@ def finish_unfinished(spark: SparkSession, runs_root: str, on_step: StepHook | N
         p = rec["params"]
         run = LoadRun(spark, runs_root, rec["kind"], p, on_step, rec["run_id"])
         facts_location = p.get("facts")
+        if p.get("parts"):
+            publish_parts(run, facts_location)
+            finished.append(run)
+            continue
         spec = spec_from_json(p["spec"]) if p.get("spec") else None
         if facts_location and spec is not None and FACTS not in rec["steps"]:
             delta = insertable(run.staged("candidates"))

@@ -147,19 +147,21 @@ def read_monthly_files(spark: SparkSession, files: list[tuple[str, str]]) -> Dat
     One scan over files of different types fails on an integer/string
     mismatch, with or without schema merging.  So files are grouped by their
     footer schema (read on the driver, one footer per month, bounded by the
-    calendar); each group is scanned, tagged with its months, conformed once
-    and the groups are unioned by name.
+    calendar).  Each group is one scan, whose rows get their month from the file
+    they come from, and is conformed once; the groups are unioned by name.
     """
     groups: dict[str, list[tuple[str, str]]] = {}
     for ym, path in files:
         schema = spark.read.parquet(path).schema
         groups.setdefault(schema.json(), []).append((ym, path))
+    # A path may be a file or a folder of files.  Only its place counts, as Spark adds scheme and host.
+    place = lambda path: F.url_decode(F.regexp_replace(path, "^[A-Za-z0-9+.-]+:(//[^/]*)?", ""))
+    file = place(F.col("_metadata.file_path"))
     parts = []
     for members in groups.values():
-        scans = [spark.read.parquet(p).withColumn(SOURCE_MONTH, F.lit(ym)) for ym, p in members]
-        group = scans[0]
-        for s in scans[1:]:
-            group = group.unionByName(s)
+        months = F.map_from_entries(F.array(*(F.struct(place(F.lit(path.rstrip("/"))), F.lit(ym)) for ym, path in members)))
+        month = F.coalesce(months[file], months[F.regexp_replace(file, "/[^/]*$", "")])
+        group = spark.read.parquet(*(path for _, path in members)).withColumn(SOURCE_MONTH, month)
         parts.append(conform_feed_columns(group))
     if not parts:
         return spark.createDataFrame([], _CANONICAL)
@@ -234,7 +236,7 @@ def _fetch_partition(
                     except Exception:
                         pass
                 out.append(
-                    (ym, url, final if status == "fetched" else None, status, code, size if status == "fetched" else None, error)
+                    (ym, url, f"{landing_dir.rstrip('/')}/{ym}.parquet" if status == "fetched" else None, status, code, size if status == "fetched" else None, error)
                 )
             yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
 

@@ -110,6 +110,28 @@ def extend_table(spark: SparkSession, location: str, base: str, spec: TableSpec)
     spark.createDataFrame([(base,)], "location string").coalesce(1).write.parquet(f"{location}/{_BASE_DIR}")
 
 
+def extends_another(spark: SparkSession, location: str) -> bool:
+    """Whether the table at ``location`` starts from the rows of another one."""
+    return path_exists(spark, f"{location}/{_BASE_DIR}")
+
+
+def read_parts(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+    """A fact table's rows with the month and the load whose folder holds them."""
+    return spark.read.schema(_stored_schema(spec)).parquet(location)
+
+
+def replace_parts(rows: DataFrame, location: str) -> None:
+    """Put rows from ``read_parts`` in place of all rows of the same months and loads."""
+    out = rows.hint("rebalance", MONTH_PARTITION, LOAD_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy(MONTH_PARTITION, LOAD_PARTITION).parquet(location)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder; only for one that the calling run made itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _between(df: DataFrame, spec: TableSpec, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
     """Rows of a date range, by month folder too where the table has them."""
     months = MONTH_PARTITION in df.columns
@@ -170,7 +192,7 @@ def read_table(
     if but is not None and spec.partitioned:
         df = df.where(F.col(LOAD_PARTITION) != but)
     rows = _between(df, spec, lo, hi)
-    if spec.partitioned and path_exists(spark, f"{location}/{_BASE_DIR}"):
+    if spec.partitioned and extends_another(spark, location):
         base = spark.read.parquet(f"{location}/{_BASE_DIR}").first().location
         rows = _between(spark.read.parquet(base), spec, lo, hi).unionByName(rows)
     return rows
