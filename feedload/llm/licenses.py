@@ -48,6 +48,18 @@ FOUND = "struct<n_words:long,names:array<struct<label:string,start:int>>,notices
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+class WordPlaces:
+    """How many spaces stand before places of a line, asked for in order."""
+
+    def __init__(self, line: str):
+        self.line, self.at, self.spaces = line, 0, 0
+
+    def __call__(self, at: int) -> int:
+        self.spaces += self.line.count(" ", self.at, at)
+        self.at = at
+        return self.spaces
+
+
 class Searcher:
     """Finds names and notices in normalised texts."""
 
@@ -71,9 +83,10 @@ class Searcher:
         line = f" {b' '.join(words).decode('utf-8', 'replace')} "
         names = []
         for name, label in self.names:
+            place = WordPlaces(line)
             at = line.find(name)
             while at >= 0:
-                names.append({"label": label, "start": line.count(" ", 0, at)})
+                names.append({"label": label, "start": place(at)})
                 at = line.find(name, at + 1)
         return {"n_words": len(words), "names": names, "notices": self._notices(line)}
 
@@ -92,9 +105,10 @@ class Searcher:
         found = []
         for notice, stretches in windows.items():
             label, size, _, pattern = self.notices[notice]
+            place = WordPlaces(line)
             for a, b in stretches:
                 for match in pattern.finditer(line, a, min(b, len(line))):
-                    start = line.count(" ", 0, match.start() + 1) - 1 if line[match.start()] != " " else line.count(" ", 0, match.start())
+                    start = place(match.start()) - (line[match.start()] != " ")
                     end = start + len(match[0].split())
                     found.append({"label": label, "start": max(0, start), "end": end, "similarity": 1 - sum(match.fuzzy_counts) / size})
         return found

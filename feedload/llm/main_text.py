@@ -6,10 +6,13 @@ decides each other block by its share of link text, its length and its share of
 words: many links mean boilerplate, a long block with common words is text.  In the
 second pass, blocks too short or too plain to tell follow their nearest decided
 neighbours.  Where no block has enough common words, those that are not links are told
-by length alone, and if all are short, all of them are text.  Inside an ``article`` or ``main`` element they are text: only the links of
-lists made of links are left out there.
+by length alone, and if all are short, all of them are text.  On a page with an ``article``
+or ``main`` element, only blocks inside are judged, and lists of links among them say
+nothing about their neighbours.
 
-No class, role or form around the page's articles leaves them out.
+Names leave out no part that holds an article, nor a section of one or the most of its
+text.  A menu or header that is never closed counts for nothing, so it can't swallow the page.
+Markup is read once from start to end, whatever is wrong with it.
 
 A null page is empty; a page without main text gives an empty string.
 """
@@ -61,15 +64,22 @@ SIGNS = frozenset(
     cookie-notice main-menu main-nav nav-menu newsletter-signup page-footer post-navigation related-articles related-links
     related-posts share-buttons site-footer site-nav social-links social-share widget-area""".split()
 )
-COMMENT_SIGNS = frozenset("comment comments comment-list comments-area disqus replies reply".split())
+COMMENT_SIGNS = frozenset("comment comments disqus replies reply".split())
+#: First words of names that an article's own text never bears.
+ADVERTS = frozenset("ad ads advert advertisement advertising adverts consent cookie cookies newsletter popup promo promoted sponsor sponsored".split())
+#: Last words of longer names, such as ``left-sidebar``, that say the same, and first words that take it back.
+LAST_WORDS = frozenset("sidebar comments footer navbar navigation advert advertisement breadcrumbs".split())
+WITHOUT = frozenset("has with no without".split())
+#: Elements before the text, which a page may forget to close.
+OPENING = frozenset("nav menu header".split())
 LISTS = frozenset("ul ol dl menu table".split())
 VOID = frozenset("hr br img input link meta".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^<>]*\Z""",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>?""",
     re.S | re.I,
 )
-NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 WORD = re.compile(r"[^\W\d_]+")
 
 #: Scripts without words in the list above, and those of them that say much in few characters.
@@ -87,11 +97,14 @@ class Element:
     tag: str
     parent: Element | None = None
     left_out: bool = False
-    doubtful: bool = False  # left out unless it holds an article
+    doubtful: bool = False  # left out unless it holds an article, or is much of one
+    advert: bool = False
+    closed: bool = False
     article: Element | None = None  # the nearest one around, or itself
     listed: Element | None = None  # the list or table that it belongs to
     beside: bool = False  # in a doubtful part of its article
     size: int = 0  # characters of an article's own text
+    total: int = 0  # characters of all text inside
 
 
 @dataclass
@@ -105,7 +118,7 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The page's blocks that hold text and are not left out, in order."""
     top = Element("")
-    elements, stack, found, block, in_link, at = [], [top], [], Block(top), False, 0
+    elements, stack, found, block, in_link, at = [top], [top], [], Block(top), False, 0
 
     def finish() -> None:
         nonlocal block
@@ -133,6 +146,7 @@ def blocks(page: str) -> list[Block]:
             if closing:
                 depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag), None)
                 if depth is not None:
+                    stack[depth].closed = True
                     del stack[depth:]
             else:
                 if stack[-1].tag == "p" and tag in BLOCK_TAGS:
@@ -151,16 +165,17 @@ def blocks(page: str) -> list[Block]:
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = set()
     if "=" in attributes:
-        for kind, *value in NAMING.findall(attributes):
-            if kind.lower() != "id" or tag == "div":  # other ids are mostly made from headings
+        for kind, *value in ATTRIBUTE.findall(attributes):
+            if kind.lower() in ("class", "role") or (kind.lower() == "id" and tag == "div"):  # other ids are mostly made from headings
                 names.update("".join(value).lower().replace("_", "-").split())
     article = tag in ("article", "main")
     out = tag in LEFT_OUT - {"form"} or (tag == "header" and not parent.article)
     doubtful = False
     if tag not in ("html", "body", "main"):
-        out = out or bool(names & COMMENT_SIGNS)
-        doubtful = not article and (tag == "form" or bool(names & SIGNS))
-    made = Element(tag, parent, out or parent.left_out, doubtful, parent.article, parent.listed, doubtful or (parent.beside and not article))
+        out = out or any(n.split("-")[0] in COMMENT_SIGNS or n.endswith("-comments") for n in names)
+        doubtful = not article and (tag == "form" or any(map(_is_sign, names)))
+    advert = any(n.split("-")[0] in ADVERTS for n in names)
+    made = Element(tag, parent, out, doubtful, advert, False, parent.article, parent.listed)
     if article:
         made.article, made.listed = made, None
     elif tag in LISTS and not (parent.article and parent.listed):
@@ -168,8 +183,23 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
     return made
 
 
+def _is_sign(name: str) -> bool:
+    first, _, _ = name.partition("-")
+    return name in SIGNS or ("-" in name and name.rsplit("-", 1)[1] in LAST_WORDS and first not in WITHOUT)
+
+
 def _keep_articles(elements: list[Element], found: list[Block]) -> None:
-    """Leaves out doubtful elements, but none that holds an article of the page, as against a short teaser."""
+    """Leaves out doubtful elements, but none that holds an article of the page, as against a short teaser, or the most of one."""
+    for block in found:
+        block.element.total += len(block.text)
+    for element in reversed(elements[1:]):
+        element.parent.total += element.total
+    for element in elements[1:]:
+        element.left_out = element.parent.left_out or (element.left_out and (element.closed or element.tag not in OPENING))
+        around = element.parent.article
+        if element.doubtful and not element.advert and around and (element.tag == "section" or 2 * element.total > around.total):
+            element.doubtful = False
+        element.beside = element.article is not element and (element.doubtful or element.parent.beside)
     articles = [e for e in elements if e.article is e and not e.left_out]
     for block in found:
         if block.element.article and not block.element.beside:
@@ -181,7 +211,7 @@ def _keep_articles(elements: list[Element], found: list[Block]) -> None:
         while around and around not in held:
             held.add(around)
             around = around.parent
-    for element in elements:
+    for element in elements[1:]:
         element.left_out = element.left_out or (element.doubtful and element not in held) or element.parent.left_out
 
 
@@ -203,10 +233,8 @@ def mostly_links(block: Block) -> bool:
 def decide(block: Block, of_links: set[Element]) -> bool | None:
     """First pass: whether a block is main text, or None where it can't be told alone."""
     text, element = block.text, block.element
-    if element.article:
-        return not (mostly_links(block) and element.listed in of_links)
     if mostly_links(block):
-        return None if element.listed and element.listed not in of_links else False
+        return None if (element.article or element.listed) and element.listed not in of_links else False
     if not is_long(text):
         return None
     if not text.isascii() and 2 * len(UNLISTED.findall(text)) > len(text):
@@ -231,7 +259,8 @@ def main_text(page: str) -> str:
         plain = [verdict is None and not mostly_links(b) for b, verdict in zip(found, first)]
         some_long = any(p and is_long(b.text) for b, p in zip(found, plain))
         first = [True if p and (is_long(b.text) or not some_long) else verdict for b, p, verdict in zip(found, plain, first)]
-    before, after = _nearest(first), _nearest(first[::-1])[::-1]
+    heard = [None if b.element.article and verdict is False else verdict for b, verdict in zip(found, first)]
+    before, after = _nearest(heard), _nearest(heard[::-1])[::-1]
     kept = []
     for i, (block, verdict) in enumerate(zip(found, first)):
         if verdict is None:

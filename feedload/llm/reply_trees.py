@@ -36,6 +36,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])(~*)~" + CONTROL, "$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """A role that also lacks the string that ends it."""
+    return F.regexp_replace(escape(role), r"\|(~*)>", "|$1~>")
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.regexp_replace(role, r"\|(~*)~>", "|$1>"))
+
+
 def branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     """Messages on the ``keep`` best branches of each tree: ``tree``, ``leaf``, ``rank`` from 1, ``above`` (steps from the leaf) and ``node``.
 
@@ -74,7 +83,7 @@ def format_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     on = branches(messages, keep)
     told = messages.select(F.col("tree").alias("of"), F.col("node").alias("said"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = on.join(told, F.col("tree").eqNullSafe(F.col("of")) & (F.col("node") == F.col("said")))
-    turn = F.struct((-F.col("above")).alias("at"), F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>")).alias("head"), escape(F.col("text")).alias("text"), (F.col("role") == "assistant").alias("learn"))
+    turn = F.struct((-F.col("above")).alias("at"), F.concat(F.lit("<|"), escape_role(F.col("role")), F.lit("|>")).alias("head"), escape(F.col("text")).alias("text"), (F.col("role") == "assistant").alias("learn"))
     whole = turns.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     sized = whole.withColumn("sizes", F.transform("turns", lambda t: F.struct(F.length(t["head"]).alias("head"), F.length(t["text"]).alias("text"), t["learn"].alias("learn"))))
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
@@ -94,7 +103,7 @@ def read_turns(formatted: Column) -> Column:
 
     def parts(turn: Column) -> Column:
         role = F.substring_index(F.substring(turn, F.lit(3), F.length(turn)), "|>", 1)
-        return F.struct(unescape(role).alias("role"), unescape(F.substring(turn, F.length(role) + 5, F.length(turn))).alias("text"))
+        return F.struct(unescape_role(role).alias("role"), unescape(F.substring(turn, F.length(role) + 5, F.length(turn))).alias("text"))
 
     return F.transform(turns, parts)
 
