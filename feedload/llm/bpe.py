@@ -20,6 +20,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 END = "\n"  # stands for the suffix of a word's last token; no byte maps to it
 NEVER = 1 << 40
-WORDS_KEPT = 500_000
+WORDS_KEPT, PAIRS_KEPT = 300_000, 200_000  # twice as many take some 150 MB
 TOKENS_AT_ONCE = 1 << 17
 #: White space as the vocabulary's patterns see it.
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -47,6 +49,24 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Recent(dict):
+    """Values worked out lately, at most twice ``limit``: a full table is set aside, and what is not asked for again goes with it."""
+
+    def __init__(self, work_out: Callable, limit: int):
+        self.work_out, self.limit = work_out, limit
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
+        if len(self) >= self.limit:
+            self.older = self.copy()
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Vocabulary:
     """Encoder and decoder of one vocabulary file."""
 
@@ -68,7 +88,7 @@ class Vocabulary:
             self.parts[ids[left + right]] = (a, b, rank)
         self.tails: dict[int, list[tuple[int, int]]] = {}
         self.heads: dict[int, list[tuple[int, int]]] = {}
-        self.fits: dict[int, bool] = {}
+        self.fits = Recent(lambda pair: not self._merges_across(pair >> 32, pair & 0xFFFFFFFF), PAIRS_KEPT)
         self.usable: dict[str, int] = {}
         reached: set[int] = set()
         self.automaton = ahocorasick.Automaton()
@@ -82,8 +102,9 @@ class Vocabulary:
             self.usable[written] = i
             self.automaton.add_word(written, (len(written), i))
         self.automaton.make_automaton()
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.known: dict[str, list[int]] = {}
+        self.sizes = {i: len(written) for written, i in self.usable.items()}
+        self.shorter = {i: self._longest(written[:-1]) for written, i in self.usable.items()}
+        self.words = Recent(self.encode_word, WORDS_KEPT)
         texts = {i: t for t, i in chain(ids.items(), self.special.items())}
         rows = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
         self.blob = np.frombuffer(b"".join(rows), np.uint8)
@@ -111,77 +132,74 @@ class Vocabulary:
                     return True
         return False
 
-    def _compatible(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        fits = self.fits.get(pair)
-        if fits is None:
-            if len(self.fits) >= WORDS_KEPT:
-                self.fits.clear()
-            fits = self.fits[pair] = not self._merges_across(left, right)
-        return fits
+    def _longest(self, text: str) -> int | None:
+        """The longest token that a text begins with."""
+        size = self.automaton.longest_prefix(text) if text else 0
+        while size:
+            token = self.usable.get(text[:size])
+            if token is not None:
+                return token
+            size -= 1
+        return None
 
     def encode_piece(self, piece: str) -> list[int]:
-        """Tokens of one word, written in byte letters with its end mark."""
-        covered, tokens, compatible = 0, [], self._compatible
-        for _, (length, token) in self.automaton.iter_long(piece):
-            if tokens and not compatible(tokens[-1], token):
-                return self._backtrack(piece)
-            covered += length
-            tokens.append(token)
-        return tokens if covered == len(piece) else self._backtrack(piece)
-
-    def _backtrack(self, piece: str) -> list[int]:
-        reachable = [True] * (len(piece) + 1)
+        """Tokens of one word, written in byte letters with its end mark.
+
+        Longest matches are taken while each may follow the one before; then, at each place,
+        the next shorter token is tried, and where none is left the last one taken is given up.
+        """
         taken: list[int] = []
-        starts: list[int] = []
-        at, size = 0, self.automaton.longest_prefix(piece)
+        at, last, fits, sizes, shorter = 0, None, self.fits, self.sizes, self.shorter
+        for end, (length, token) in self.automaton.iter_long(piece):
+            if end - length + 1 != at or (last is not None and not fits[last << 32 | token]):
+                break
+            taken.append(token)
+            at += length
+            last = token
+        left_behind: set[int] = set()
+        token = None if at == len(piece) else self._longest(piece[at:])
         while at < len(piece):
-            while size:
-                token = self.usable.get(piece[at : at + size])
-                if token is not None and reachable[at + size] and (not taken or self._compatible(taken[-1], token)):
-                    break
-                size -= 1
-            if size:
+            while token is not None and (at + sizes[token] in left_behind or (last is not None and not fits[last << 32 | token])):
+                token = shorter[token]
+            if token is not None:
                 taken.append(token)
-                starts.append(at)
-                at += size
-                size = self.automaton.longest_prefix(piece[at:])
+                at += sizes[token]
+                last = token
+                token = self._longest(piece[at:])
             elif taken:
-                reachable[at] = False
-                taken.pop()
-                size, at = at - starts[-1] - 1, starts.pop()
+                left_behind.add(at)
+                at -= sizes[last]
+                token = shorter[taken.pop()]
+                last = taken[-1] if taken else None
             else:
                 raise ValueError(f"no tokens spell {piece!r}")
         return taken
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Tokens of a stretch without white space."""
-        out: list[int] = []
+    def encode_word(self, word: str) -> bytes:
+        """Tokens of a stretch without white space, as 32-bit numbers."""
+        if word.isascii() and word.isalpha():
+            lowered = word.lower()
+            return array("i", self.encode_piece(word + END)).tobytes() if lowered == word else self.words[lowered]
+        out: list[bytes] = []
         for part in self.split_special.split(word) if self.split_special and "<|" in word else (word,):
             if part in self.special:
-                out.append(self.special[part])
+                out.append(np.int32(self.special[part]).tobytes())
                 continue
             lowered = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in (lowered,) if lowered.isalpha() else self.pieces.findall(lowered):
-                found = self.known.get(piece)
-                if found is None:
-                    if len(self.known) >= WORDS_KEPT:
-                        self.known.clear()
-                    found = self.known[piece] = self.encode_piece(piece.encode().decode("latin-1").translate(self.letters) + END)
-                out += found
-        return tuple(out)
+                if piece == word:
+                    written = piece.encode().decode("latin-1").translate(self.letters) + END
+                    out.append(array("i", self.encode_piece(written)).tobytes())
+                else:
+                    out.append(self.words[piece])
+        return b"".join(out)
+
+    def encode_text(self, text: str) -> bytes:
+        """Tokens of a text, as 32-bit numbers."""
+        return b"".join(map(self.words.__getitem__, SPACE.split(text) if NOT_SPACE.search(text) else text.split()))
 
     def encode(self, text: str) -> list[int]:
-        words = self.words
-        out: list[int] = []
-        for word in SPACE.split(text) if NOT_SPACE.search(text) else text.split():
-            found = words.get(word)
-            if found is None:
-                if len(words) >= WORDS_KEPT:
-                    words.clear()
-                found = words[word] = self.encode_word(word)
-            out += found
-        return out
+        return np.frombuffer(self.encode_text(text), np.int32).tolist()
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' texts joined by single spaces."""
@@ -211,16 +229,18 @@ class Codec:
         source = self.source
 
         def encoded(texts: pa.Array) -> pa.Array:
-            encode = vocabulary(source.value).encode
-            rows = [np.array(encode(t.as_py() or ""), np.int32) for t in texts]
-            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+            encode = vocabulary(source.value).encode_text
+            rows = [encode(t.as_py() or "") for t in texts]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
         return F.arrow_udf(encoded, "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
-        """Text of token ids."""
+        """Text of token ids, an empty one for null."""
         source = self.source
+        # As an expression of its own, the list is made once, however often a query uses it.
+        ids = F.coalesce(ids, F.array().cast("array<int>"))
 
         def decoded(lists: pa.Array) -> pa.Array:
             decode = vocabulary(source.value).decode
