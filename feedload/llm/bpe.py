@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 END = "\n"  # stands for the suffix of a word's last token; no byte maps to it
 NEVER = 1 << 40
-WORDS_KEPT, PAIRS_KEPT = 300_000, 200_000  # twice as many take some 150 MB
+WORDS_KEPT, PAIRS_KEPT = 100_000, 100_000  # twice as many take some 60 MB
 TOKENS_AT_ONCE = 1 << 17
 #: White space as the vocabulary's patterns see it.
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
