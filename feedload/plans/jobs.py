@@ -539,7 +539,7 @@ def stream_append_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
 
     ws = Workspace(spark, "append-stream")
     run_stream(spark, landed_feed(tables_dir), ws.facts, f"{ws.root}/rejects", f"{ws.root}/checkpoint")
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{ws.root}/rejects")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{ws.root}/rejects").select(*FEED_SCHEMA.names)
 
 
 def add_key_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def test_diverted_rows_match_sql(spark, scratch):
     prices_given = [100000000.0, 100000000.0, 99999999.995, 99999999.99, float("-inf"), float("nan"), None, -5.0]
     rows = [(dt.date(2024, 1, 2), 1, n, price, "2024-01", 1, dt.datetime(2024, 1, 3)) for n, price in enumerate(prices_given)]
     spark.createDataFrame([*rows, rows[0]], FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/price_feed.parquet")
-    got = sorted(r.item_code for r in jobs.stream_append_raw_rejects(spark, scratch).collect())
+    rejects = jobs.stream_append_raw_rejects(spark, scratch)
+    assert rejects.columns == FEED_SCHEMA.names
+    got = sorted(r.item_code for r in rejects.collect())
     feed = duckdb.sql(f"SELECT * FROM read_parquet('{scratch}/price_feed.parquet/*.parquet')")
     feed.create_view("price_feed")
     assert got == sorted(r[2] for r in duckdb.sql(append_raw.STREAM_APPEND_RAW_REJECTS_SQL).fetchall()) == [0, 0, 1, 2, 4]
