@@ -27,7 +27,7 @@ from feedload.operators.audit import STORED
 from feedload.operators.loadlog import LOG_COLUMNS, high_water_mark
 from feedload.operators.loadlog import pending_days as pending_days_of
 from feedload.operators.selection import RAW
-from feedload.plans import corrections, pipelines, prices, reports
+from feedload.plans import corrections, pipelines, prices, reports, summaries, suspects
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
 from feedload.sources.tables import append_rows, ensure_table, extend_table, path_exists, read_table, table_schema
@@ -222,6 +222,12 @@ def yearly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.yearly_price_change(open_tables(spark, tables_dir).facts)
 
 
+def suspect_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published prices that are probably typing errors, and whether they are stored."""
+    t = open_tables(spark, tables_dir)
+    return suspects.suspect_prices(t.feed, t.facts)
+
+
 # ------------------------------------------------------------------ bulk backfill
 
 
@@ -395,6 +401,17 @@ def catch_up_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.read_log()
 
 
+def refresh_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price range, median and cheapest premises per item and day, brought up to date after one catch-up."""
+    t = open_tables(spark, tables_dir)
+    ws = seeded(spark, t)
+    summary, runs = f"{ws.root}/daily_summary", pipelines.runs_root_for(ws.log)
+    summaries.refresh_summary(spark, ws.facts, summary, runs)
+    run_catch_up(spark, t, ws)
+    summaries.refresh_summary(spark, ws.facts, summary, runs)
+    return summaries.read_summary(spark, summary)
+
+
 def catch_up_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pending day of one catch-up: whether its month's file was read, its distinct rows, and those inserted."""
     t = open_tables(spark, tables_dir)
@@ -542,6 +559,15 @@ def stream_append_raw_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.schema(FEED_SCHEMA).parquet(f"{ws.root}/rejects").select(*FEED_SCHEMA.names)
 
 
+def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest price of every item at every premise, and the one before, once the landed feed is read."""
+    from feedload.streaming.latest_prices import read_board, stream_latest_prices as run_stream
+
+    ws = Workspace(spark, "price-board")
+    run_stream(spark, landed_feed(tables_dir), f"{ws.root}/board")
+    return read_board(spark, f"{ws.root}/board")
+
+
 def add_key_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the table that the raw append fills into a keyed one; its rows, with the copies each had."""
     appended = stream_append_raw(spark, tables_dir).select("date", "premise_code", "item_code", "price")

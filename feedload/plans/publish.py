@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedload.operators.selection import KEY, RAW, stored_keys
-from feedload.sources.tables import append_rows, path_exists, read_keys, replace_parts, replace_table
+from feedload.sources.tables import append_rows, leave_out, path_exists, read_keys, replace_parts, replace_table
 from feedload.spec import LOAD_LOG, SOURCE_MONTH, TableSpec
 
 STAGED, FACTS, LOG, DONE, REJECTED, FAILED = "staged", "facts", "log", "done", "rejected", "failed"
@@ -183,6 +183,31 @@ def unfinished_runs(spark: SparkSession, runs_root: str) -> list[dict]:
     ]
 
 
+def runs_with_facts(spark: SparkSession, runs_root: str) -> DataFrame:
+    """``run_id`` and ``kind`` of the runs whose rows are in the fact table."""
+    if not path_exists(spark, journal_path(runs_root)):
+        return spark.createDataFrame([], "run_id string, kind string")
+    journal = spark.read.schema(_JOURNAL_SCHEMA).json(journal_path(runs_root))
+    return journal.where(F.col("step") == FACTS).select("run_id", "kind").distinct()
+
+
+def take_back(spark: SparkSession, runs_root: str, run_id: str) -> None:
+    """Take a plain append back, finished or stopped halfway; doing it again changes nothing.
+
+    Scans leave the run's rows out from then on, and no later run finishes it.  Loads that
+    keep a log are refused, as their log would go on counting the rows.
+    """
+    journal = spark.read.schema(_JOURNAL_SCHEMA).json(journal_path(runs_root))
+    entry = journal.where(F.col("run_id") == run_id).first()
+    if entry is None:
+        raise ValueError(f"no run {run_id} in {runs_root}")
+    run = LoadRun(spark, runs_root, entry.kind, json.loads(entry.params), run_id=run_id)
+    if entry.kind != "append_file":
+        raise ValueError(f"{run_id} is a {entry.kind}; only plain appends can be taken back")
+    leave_out(spark, run.params["facts"], run_id)
+    run.mark(REJECTED)
+
+
 def insertable(staged: DataFrame) -> DataFrame:
     """Staged candidates the audit let through (all of them, unless quarantining)."""
     if "reason" in staged.columns:

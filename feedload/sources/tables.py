@@ -13,6 +13,8 @@ Tables are plain Parquet folders addressed by location (any Hadoop URI).
   sub-folder, which Spark's readers skip because its name starts with ``_``.
 * ``extend_table`` creates a table on top of another one: scans read both,
   new rows go to the new table only.
+* ``leave_out`` takes one load's rows out of all scans by noting its name in a
+  ``_left_out`` sub-folder; no file of the table is touched.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from feedload.spec import LOAD_PARTITION, MONTH_PARTITION, TableSpec
 
 _SCHEMA_DIR = "_schema"
 _BASE_DIR = "_base"
+_LEFT_OUT_DIR = "_left_out"
 
 
 def _missing_path(err: AnalysisException) -> bool:
@@ -117,7 +120,21 @@ def extends_another(spark: SparkSession, location: str) -> bool:
 
 def read_parts(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """A fact table's rows with the month and the load whose folder holds them."""
-    return spark.read.schema(_stored_schema(spec)).parquet(location)
+    return _standing(spark, location, spark.read.schema(_stored_schema(spec)).parquet(location))
+
+
+def leave_out(spark: SparkSession, location: str, load: str) -> None:
+    """Leave a load's rows out of the table from now on."""
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{location}/{_LEFT_OUT_DIR}")
+
+
+def _standing(spark: SparkSession, location: str, rows: DataFrame) -> DataFrame:
+    """Rows of the loads that were not left out; their folders are not even read."""
+    if not path_exists(spark, f"{location}/{_LEFT_OUT_DIR}"):
+        return rows
+    # One name for each load that somebody took back.
+    names = [r.load for r in spark.read.parquet(f"{location}/{_LEFT_OUT_DIR}").distinct().collect()]
+    return rows.where(~F.col(LOAD_PARTITION).isin(names))
 
 
 def replace_parts(rows: DataFrame, location: str) -> None:
@@ -189,6 +206,8 @@ def read_table(
                 df = spark.createDataFrame([], _stored_schema(spec))
     else:
         df = reader.parquet(location)
+    if spec.partitioned:
+        df = _standing(spark, location, df)
     if but is not None and spec.partitioned:
         df = df.where(F.col(LOAD_PARTITION) != but)
     rows = _between(df, spec, lo, hi)
