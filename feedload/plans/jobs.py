@@ -27,7 +27,7 @@ from feedload.operators.audit import STORED
 from feedload.operators.loadlog import LOG_COLUMNS, high_water_mark
 from feedload.operators.loadlog import pending_days as pending_days_of
 from feedload.operators.selection import RAW
-from feedload.plans import corrections, pipelines, prices, reports, summaries, suspects
+from feedload.plans import corrections, levels, pipelines, prices, reports, summaries, suspects
 from feedload.session import fresh_dir
 from feedload.sources import feed as feed_sources
 from feedload.sources.tables import append_rows, ensure_table, extend_table, path_exists, read_table, table_schema
@@ -222,6 +222,11 @@ def yearly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.yearly_price_change(open_tables(spark, tables_dir).facts)
 
 
+def premise_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dear each premise is, compared over the items it shares with others in the same month."""
+    return levels.premise_price_levels(open_tables(spark, tables_dir).facts)
+
+
 def suspect_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published prices that are probably typing errors, and whether they are stored."""
     t = open_tables(spark, tables_dir)
