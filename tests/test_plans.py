@@ -8,7 +8,17 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from feedload.operators.selection import RAW, checked_side, distinct_rows, new_rows, stored_keys, with_key_text
+from feedload.operators.selection import (
+    RAW,
+    candidates,
+    checked_side,
+    distinct_rows,
+    earliest_file_rows,
+    new_rows,
+    rows_by_key,
+    stored_keys,
+    with_key_text,
+)
 from feedload.plans.jobs import Workspace, open_tables
 from feedload.sources.tables import append_rows, read_keys
 from feedload.spec import PRICE
@@ -68,3 +78,18 @@ def test_distinct_runs_before_the_key_join(spark, small_dir):
     below = "\n".join(tree.splitlines()[join_line:])
     # The feed side of the join aggregates (per-file distinct) before its key exchange.
     assert "HashAggregate" in below and "LeftAnti" not in tree
+
+
+def shuffles(df) -> int:
+    return plan_text(df).count("Arguments: hashpartitioning(")
+
+
+def unstored(spark, tables_dir, first_load: bool):
+    """The feed's new rows, against no stored keys or against too many to broadcast."""
+    t = open_tables(spark, tables_dir)
+    stored = stored_keys((t.facts.where("false") if first_load else t.facts).select(*PRICE.key), PRICE)
+    return new_rows(rows_by_key(t.feed), stored, broadcast_limit=10)
+
+
+def test_quarantine_finds_all_rows_of_a_key_in_one_shuffle(spark, small_dir):
+    assert shuffles(earliest_file_rows(unstored(spark, small_dir, first_load=True))) == 1
