@@ -6,7 +6,7 @@ most, so no group outgrows the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedload.functions.calendar import year_month
@@ -74,30 +74,41 @@ WHERE b.month = a.month - INTERVAL 1 YEAR GROUP BY item_code, a.month
 """
 
 
+def _nameless() -> Column:
+    missing = F.lit(False)
+    for part in STORED_KEY:
+        missing = missing | F.col(part).isNull()
+    return missing
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Add the ``copies`` of each row's key, whether their prices ``conflict`` and the row's ``place`` among them."""
+    by_price = Window.partitionBy(*STORED_KEY).orderBy("price")
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({
+        "copies": F.count(F.lit(1)).over(whole),
+        "conflict": ~F.first("price").over(whole).eqNullSafe(F.last("price").over(whole)),
+        "place": F.row_number().over(by_price),
+    })
+
+
 def add_key(rows: DataFrame, keyed: str, aside: str, summary: str) -> DataFrame:
     """Write the keyed form of a table that plain appends have filled; its rows with the ``copies`` each had.
 
     Nothing says which of several prices came first, so every row of a key with two
     prices, a missing one included, goes to ``aside`` with reason ``conflict``, and
-    rows with a null in their key with ``null_key``.  The counts for each key are
-    kept in ``summary``; ``rows`` stay as they are.  The loaders can extend the
-    keyed table at once.
+    rows with a null in their key with ``null_key``.  ``summary`` keeps the rows that
+    decide it: one of each unique key, with its ``copies``, and all of a refused one.
+    ``rows`` stay as they are.  The loaders can extend the keyed table at once.
     """
     spark = rows.sparkSession
-    nameless = F.lit(False)
-    for part in STORED_KEY:
-        nameless = nameless | F.col(part).isNull()
-    counts = rows.where(~nameless).groupBy(*STORED_KEY).agg(
-        F.max("price").alias("price"),
-        F.count(F.lit(1)).alias("copies"),
-        ((F.count("price") > 0) & ((F.count("price") < F.count(F.lit(1))) | (F.min("price") < F.max("price")))).alias("conflict"),
-    )
-    counts.write.parquet(summary)
-    counts = spark.read.parquet(summary)
-    refused = rows.join(counts.where("conflict").select(*STORED_KEY), list(STORED_KEY), "left_semi")
-    reasons = rows.where(nameless).withColumn("reason", F.lit("null_key")).unionByName(refused.withColumn("reason", F.lit("conflict")))
-    reasons.write.parquet(aside)
-    unique = counts.where(~F.col("conflict")).select(*STORED_KEY, "price", "copies")
+    nameless = _nameless()
+    marked = with_copies(rows.where(~nameless))
+    marked.where("conflict or place = 1").drop("place").write.parquet(summary)
+    marked = spark.read.parquet(summary)
+    refused = marked.where("conflict").select(*rows.columns, F.lit("conflict").alias("reason"))
+    rows.where(nameless).withColumn("reason", F.lit("null_key")).unionByName(refused).write.parquet(aside)
+    unique = marked.where(~F.col("conflict")).select(*STORED_KEY, "price", "copies")
     ensure_table(spark, keyed, PRICE)
     append_rows(unique, keyed, PRICE, load="keyed")
     return unique

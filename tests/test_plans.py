@@ -20,6 +20,7 @@ from feedload.operators.selection import (
     with_key_text,
 )
 from feedload.plans.jobs import Workspace, open_tables
+from feedload.plans.prices import with_copies
 from feedload.sources.tables import append_rows, read_keys
 from feedload.spec import PRICE
 
@@ -93,3 +94,8 @@ def unstored(spark, tables_dir, first_load: bool):
 
 def test_quarantine_finds_all_rows_of_a_key_in_one_shuffle(spark, small_dir):
     assert shuffles(earliest_file_rows(unstored(spark, small_dir, first_load=True))) == 1
+
+
+def test_copies_of_a_key_are_counted_in_one_shuffle(spark, small_dir):
+    text = plan_text(with_copies(open_tables(spark, small_dir).facts))
+    assert text.count("Arguments: hashpartitioning(") == 1 and "Aggregate" not in text
