@@ -99,3 +99,7 @@ def test_quarantine_finds_all_rows_of_a_key_in_one_shuffle(spark, small_dir):
 def test_copies_of_a_key_are_counted_in_one_shuffle(spark, small_dir):
     text = plan_text(with_copies(open_tables(spark, small_dir).facts))
     assert text.count("Arguments: hashpartitioning(") == 1 and "Aggregate" not in text
+
+
+def test_first_load_without_a_key_shuffles_once(spark, small_dir):
+    assert shuffles(candidates(unstored(spark, small_dir, first_load=True), keyed=False)) == 1
