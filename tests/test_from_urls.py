@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedload.errors import BadStatus, IncompleteFile, LoadRejected
 from feedload.plans.from_urls import backfill_from_urls
 from feedload.session import shared_dir
-from feedload.sources.feed import fetch_files
+from feedload.sources.feed import read_monthly_files, fetch_files
 from feedload.sources.tables import ensure_table, path_exists, read_table
 from feedload.spec import LOAD_LOG, PRICE
 
@@ -73,3 +73,10 @@ def test_a_failed_run_writes_nothing_and_leaves_nothing(spark, scratch, publishe
     assert read_table(spark, f"{scratch}/facts", PRICE, "2024-01-01", "2024-12-31").count() == 0
     assert not path_exists(spark, f"{scratch}/log")
     assert left_behind(spark, scratch) == []
+
+
+def test_months_are_looked_up_by_whole_file_names(spark, published):
+    files = [(month, path) for month, path in published.items() if "nowhere" not in path]
+    feed = read_monthly_files(spark, files)
+    assert {r.source_month for r in feed.collect()} == {month for month, _ in files}
+    assert "regexp_replace" not in feed._jdf.queryExecution().toString()
