@@ -108,3 +108,7 @@ def test_first_load_without_a_key_shuffles_once(spark, small_dir):
 def test_rerun_shuffles_feed_and_stored_keys_once_each(spark, small_dir):
     text = plan_text(candidates(unstored(spark, small_dir, first_load=False), keyed=True))
     assert text.count("Arguments: hashpartitioning(") == 2 and "Aggregate" not in text
+
+
+def test_first_load_with_a_key_shuffles_once(spark, small_dir):
+    assert shuffles(candidates(unstored(spark, small_dir, first_load=True), keyed=True)) == 1
