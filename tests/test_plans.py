@@ -112,3 +112,7 @@ def test_rerun_shuffles_feed_and_stored_keys_once_each(spark, small_dir):
 
 def test_first_load_with_a_key_shuffles_once(spark, small_dir):
     assert shuffles(candidates(unstored(spark, small_dir, first_load=True), keyed=True)) == 1
+
+
+def test_keyless_backfill_shuffles_feed_and_stored_keys_once_each(spark, small_dir):
+    assert shuffles(candidates(unstored(spark, small_dir, first_load=False), keyed=False)) == 2
