@@ -57,6 +57,18 @@ HAVING COUNT(DISTINCT cents) = 1 AND MIN(cents) IS DISTINCT FROM f.price
 """
 
 
+def corrected_parts(parts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new form of every part that holds a changed price."""
+    new = changes.select("date", "premise_code", "item_code", F.lit(True).alias("changed"), "new_price")
+    # One value for each calendar month with a change.
+    months = [r[0] for r in changes.select(year_month("date")).distinct().collect()]
+    rows = parts.where(F.col(MONTH_PARTITION).isin(months)).join(new, ["date", "premise_code", "item_code"], "left")
+    # One row for each load and month, however many rows those hold.
+    touched = F.broadcast(rows.where("changed").select(MONTH_PARTITION, LOAD_PARTITION).distinct())
+    rows = rows.withColumn("price", F.when(F.col("changed"), F.col("new_price")).otherwise(F.col("price")))
+    return rows.join(touched, [MONTH_PARTITION, LOAD_PARTITION], "left_semi").select(parts.columns)
+
+
 def apply_corrections(
     spark: SparkSession, feed: DataFrame, facts: str, *, spec: TableSpec = PRICE, runs_root: str | None = None, on_step: StepHook | None = None
 ) -> DataFrame:
@@ -75,13 +87,7 @@ def apply_corrections(
     changes = run.stage("changes", price_corrections(feed, parts))
     if changes.isEmpty():
         return changes
-    new = changes.select("date", "premise_code", "item_code", F.lit(True).alias("changed"), "new_price")
-    # One value for each calendar month with a change.
-    months = [r[0] for r in changes.select(year_month("date")).distinct().collect()]
-    rows = parts.where(F.col(MONTH_PARTITION).isin(months)).join(new, ["date", "premise_code", "item_code"], "left")
-    touched = rows.where("changed").select(MONTH_PARTITION, LOAD_PARTITION).distinct()
-    rows = rows.withColumn("price", F.when(F.col("changed"), F.col("new_price")).otherwise(F.col("price")))
-    run.stage("parts", rows.join(touched, [MONTH_PARTITION, LOAD_PARTITION], "left_semi").select(parts.columns))
+    run.stage("parts", corrected_parts(parts, changes))
     run.mark(STAGED)
     publish_parts(run, facts)
     return changes

@@ -58,3 +58,16 @@ def test_only_parts_with_changes_are_rewritten(spark, scratch, stop):
     assert {part for part in before if before[part] != after[part]} == {("2024-01", "first")}
     got = sorted((str(r.date), r.item_code, str(r.price)) for r in read_table(spark, facts, PRICE).collect())
     assert got == [("2024-01-05", "1", "2.01"), ("2024-01-05", "2", "1.00"), ("2024-01-05", "3", "-7.00"), ("2024-01-05", "4", "4.00"), ("2024-02-05", "1", "1.00")]
+
+
+def test_corrected_parts_are_found_without_shuffling_the_table_by_part(spark, small_dir, scratch):
+    append_rows(jobs.open_tables(spark, small_dir).facts, f"{scratch}/facts", PRICE)
+    parts = read_parts(spark, f"{scratch}/facts", PRICE)
+    changes = parts.limit(5).withColumn("new_price", F.col("price") + 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = corrections.corrected_parts(parts, changes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("hashpartitioning(data_month") == 1
