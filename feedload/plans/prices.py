@@ -22,17 +22,28 @@ def price_history(facts: DataFrame) -> DataFrame:
 
     Days without a price neither end nor split a spell.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("date")
-    rows = facts.where(F.col("price").isNotNull()).withColumn("before", F.lag("price").over(in_order))
-    changed = F.coalesce(F.col("before") != F.col("price"), F.lit(True))
-    rows = rows.withColumns({"before": F.when(changed, F.col("before")), "spell": F.sum(changed.cast("int")).over(in_order)})
-    return rows.groupBy(*SERIES, "spell").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.first("price").alias("price"),
-        F.count(F.lit(1)).alias("observations"),
-        F.max("before").alias("previous_price"),
-    ).drop("spell")
+    series = Window.partitionBy(*SERIES)
+    in_order = series.orderBy("date")
+    rows = facts.where(F.col("price").isNotNull()).select(
+        *SERIES,
+        "date",
+        "price",
+        F.lag("price").over(in_order).alias("previous_price"),
+        F.lag("date").over(in_order).alias("date_before"),
+        F.row_number().over(in_order).alias("place"),
+        F.max("date").over(series).alias("end"),
+        F.count(F.lit(1)).over(series).alias("rows"),
+    )
+    # A spell ends at the row before the next one's first, the last spell with the series.
+    first = rows.where("previous_price is null or previous_price <> price")
+    return first.select(
+        *SERIES,
+        F.col("date").alias("first_date"),
+        F.coalesce(F.lead("date_before").over(in_order), "end").alias("last_date"),
+        "price",
+        (F.coalesce(F.lead("place").over(in_order), F.col("rows") + 1) - F.col("place")).alias("observations"),
+        "previous_price",
+    )
 
 
 PRICE_HISTORY_SQL = """

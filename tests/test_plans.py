@@ -20,7 +20,7 @@ from feedload.operators.selection import (
     with_key_text,
 )
 from feedload.plans.jobs import Workspace, open_tables
-from feedload.plans.prices import with_copies
+from feedload.plans.prices import price_history, with_copies
 from feedload.sources.tables import append_rows, read_keys
 from feedload.spec import PRICE
 
@@ -116,3 +116,8 @@ def test_first_load_with_a_key_shuffles_once(spark, small_dir):
 
 def test_keyless_backfill_shuffles_feed_and_stored_keys_once_each(spark, small_dir):
     assert shuffles(candidates(unstored(spark, small_dir, first_load=False), keyed=False)) == 2
+
+
+def test_price_history_holds_no_spells_in_memory(spark, small_dir):
+    text = plan_text(price_history(open_tables(spark, small_dir).facts))
+    assert text.count("Arguments: hashpartitioning(") == 1 and "Aggregate" not in text
