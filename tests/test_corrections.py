@@ -70,4 +70,4 @@ def test_corrected_parts_are_found_without_shuffling_the_table_by_part(spark, sm
         plan = corrections.corrected_parts(parts, changes)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert plan.count("hashpartitioning(data_month") == 1
+    assert "BroadcastHashJoin [data_month" in plan and "SortMergeJoin [data_month" not in plan
