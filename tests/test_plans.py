@@ -114,6 +114,11 @@ def test_first_load_with_a_key_shuffles_once(spark, small_dir):
     assert shuffles(candidates(unstored(spark, small_dir, first_load=True), keyed=True)) == 1
 
 
+def test_first_load_with_a_key_sorts_the_feed_once(spark, small_dir):
+    tree = plan_text(candidates(unstored(spark, small_dir, first_load=True), keyed=True)).split("\n\n")[0]
+    assert tree.count(" Sort (") == 1
+
+
 def test_keyless_backfill_shuffles_feed_and_stored_keys_once_each(spark, small_dir):
     assert shuffles(candidates(unstored(spark, small_dir, first_load=False), keyed=False)) == 2
 
