@@ -123,6 +123,25 @@ def test_keyless_backfill_shuffles_feed_and_stored_keys_once_each(spark, small_d
     assert shuffles(candidates(unstored(spark, small_dir, first_load=False), keyed=False)) == 2
 
 
+def test_whole_number_codes_are_shuffled_as_numbers(spark, small_dir):
+    fresh = unstored(spark, small_dir, first_load=False)
+    chosen = candidates(fresh, keyed=True)
+    for c in ("premise_key", "item_key"):
+        assert fresh.schema[c].dataType.typeName() == "long"
+        assert chosen.schema[c].dataType.typeName() == "string"
+
+
+def test_stored_text_matches_only_the_digits_of_a_number(spark):
+    day = dt.date(2022, 1, 1)
+    ddl = "date date, premise_code bigint, item_code bigint, price double, source_month string"
+    feed = spark.createDataFrame([(day, p, 1, 2.5, "2022-01") for p in (7, 8, -9, None)], ddl)
+    held = [(day, p, "1") for p in ("07", " 7", "7.0", "seven", "8", "-9", None, "99999999999999999999")]
+    stored = spark.createDataFrame(held, "date date, premise_key string, item_key string")
+    for limit in (0, 100):
+        left = candidates(new_rows(rows_by_key(feed), stored, broadcast_limit=limit), keyed=True).collect()
+        assert {(r.premise_code, r.premise_key, r.item_key) for r in left} == {(7, "7", "1"), (None, None, "1")}
+
+
 def test_price_history_holds_no_spells_in_memory(spark, small_dir):
     text = plan_text(price_history(open_tables(spark, small_dir).facts))
     assert text.count("Arguments: hashpartitioning(") == 1 and "Aggregate" not in text
